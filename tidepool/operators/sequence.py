@@ -1,9 +1,11 @@
 """Ordered numbering and running totals without funnelling rows through one task.
 
-``number_rows`` gives gapless numbers 1, 2, 3, ... in a total order: the rows are range-partitioned
-on the order (Spark samples the keys, so a hot key range is split like any other), each partition
-counts its rows, the tiny table of partition sizes is prefix-summed, broadcast (its size is the
-partition count, fixed in advance), and every row adds its position inside its partition.
+``number_rows`` gives gapless numbers 1, 2, 3, ... in a total order. The leading order column is
+cut into buckets at approximate quantiles (a bounded list of cut points, computed once), so each
+bucket holds a similar share of rows whatever the key skew. A row's bucket is a pure function of
+its key, so every use of it (counting, numbering, a recomputation after a lost executor) agrees.
+Bucket sizes are prefix-summed over the small bucket table, broadcast (its size is fixed by the
+bucket count), and each row adds its ``row_number`` inside its bucket.
 
 ``running_total`` gives an exclusive running sum within a key over integer positions: positions
 are cut into blocks, each block is summed on its own, block offsets are prefix-summed over the
@@ -16,7 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+
+def _bucket_of(key: Column, cuts: list[float]) -> Column:
+    """Index of the bucket holding ``key``: the number of cut points <= key, by binary search."""
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < F.lit(cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return F.coalesce(search(0, len(cuts)), F.lit(0))
+
+
+def _numeric(c: Column) -> Column:
+    return F.when(c.isNotNull(), c.cast("long").cast("double"))
 
 
 def number_rows(
@@ -24,29 +40,30 @@ def number_rows(
     order: list[Column],
     out_col: str = "row_no",
     start: int | Column = 1,
-    num_partitions: int | None = None,
+    num_buckets: int | None = None,
+    relative_error: float = 0.001,
 ) -> DataFrame:
     """Add ``out_col``: ``start``, ``start + 1``, ... in ``order``, with no gap, whatever the input partitioning.
 
-    Rows tied on the whole order are numbered in an arbitrary order among themselves, so the order
-    should be unique or ties should be interchangeable copies.
+    The leading order column must be numeric or a timestamp. Rows tied on the whole order are
+    numbered in an arbitrary order among themselves, so the order should be unique or ties
+    should be interchangeable copies.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing these partitions, so
-    # both uses of the range exchange below see the same partitions.
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    part = F.spark_partition_id()
-    tagged = ranged.withColumn("_part", part).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_INDEX_BITS)
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lead = _numeric(order[0])
+    probe = df.select(lead.alias("_lead"))
+    fractions = [i / n for i in range(1, n)]
+    cuts = sorted(set(probe.approxQuantile("_lead", fractions, relative_error))) if n > 1 else []
+    bucketed = df.withColumn("_bucket", _bucket_of(lead, cuts) if cuts else F.lit(0))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(out_col, (start_col + F.col("_offset") + F.col("_idx")).cast("long")).drop(
-        "_part", "_idx", "_offset"
+    numbered = bucketed.withColumn("_rn", within).join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn(out_col, (start_col + F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
+        "_bucket", "_rn", "_offset"
     )
 
 
