@@ -63,13 +63,18 @@ def run_order_batch(
     fills: str = "store",
     writers: int = 5,
     execution_base: int = 0,
+    id_origin: int | None = None,
 ) -> OrderRun:
     """Run the order job on one batch of requests and store its tables under ``out_dir``.
 
     ``fills`` chooses the fill branch: ``store`` (write executions), ``count`` (only count them),
     ``feed`` (write executions and a feed of fill times) or ``pooled`` (log orders as an
     independent branch and write fills over ``writers`` writers).
+
+    Execution keys are ``execution_base + (order_id - id_origin) * 3 + fill_no + 1``; a stream
+    passes the id of its first order as ``id_origin`` so keys stay unique across its batches.
     """
+    id_origin = first_id if id_origin is None else id_origin
     spark = requests.sparkSession
     clock = clock if clock is not None else run_clock()
     checked = ops.with_reject_reason(requests).persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,12 +102,12 @@ def run_order_batch(
             f"{out_dir}/fill_count/batch_id={batch_id}"
         )
     elif fills == "pooled":
-        keyed = ops.assign_execution_ids(flat, first_id, execution_base)
+        keyed = ops.assign_execution_ids(flat, id_origin, execution_base)
         write_pooled(keyed, f"{out_dir}/executions/batch_id={batch_id}", [F.col("order_id"), F.col("fill_no")], writers)
         order_rows.unpersist()
     else:
         flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(ops.to_executions(flat, first_id, execution_base), f"{out_dir}/executions", batch_id)
+        write_batch(ops.to_executions(flat, id_origin, execution_base), f"{out_dir}/executions", batch_id)
         if fills == "feed":
             feed = flat.select("order_id", "fill_no", "execution_date")
             write_batch(feed, f"{out_dir}/fill_feed", batch_id)

@@ -41,7 +41,9 @@ def start_order_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         start = first_id + ids_before(spark, ledger, batch_id)
-        run = run_order_batch(batch, out_dir, start, batch_id=batch_id, clock=run_clock(), fills=fills)
+        run = run_order_batch(
+            batch, out_dir, start, batch_id=batch_id, clock=run_clock(), fills=fills, id_origin=first_id
+        )
         if fail_on_batch is not None and batch_id == fail_on_batch:
             raise RuntimeError(f"stopped after storing batch {batch_id}")
         numbered = run.stages["numbered"]
