@@ -113,3 +113,13 @@ def test_preview_counts_code_points(spark):
     df = spark.createDataFrame([("😀" * 25,), ("short",), ("",)], "text string")
     got = [r.p for r in df.select(text_preview(F.col("text")).alias("p")).collect()]
     assert got == ["😀" * 20 + "...", "short...", "..."]
+
+
+def test_late_posts_have_the_lag_they_report(spark):
+    from tidepool.jobs import feed
+
+    rows = feed.late_posts(spark, ODD).collect()
+    assert rows
+    for r in rows:
+        assert r.lag_seconds >= 3600
+        assert int((r.received_at - r.created_at).total_seconds()) == r.lag_seconds

@@ -65,6 +65,7 @@ CASES = [
     (orders.replayed_executions, orders_sql.REPLAYED_EXECUTIONS_SQL),
     (orders.traded_quantity_deduplicated, orders_sql.TRADED_QUANTITY_DEDUPLICATED_SQL),
     (streams.running_traded_quantity, orders_sql.RUNNING_TRADED_QUANTITY_SQL),
+    (feed.trending_words_by_hour, feed_sql.TRENDING_WORDS_BY_HOUR_SQL),
 ]
 
 

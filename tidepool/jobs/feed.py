@@ -175,3 +175,30 @@ def chunk_record_validation(spark: SparkSession, root: str) -> DataFrame:
     return conns.join(per_conn, "conn_id", "left").select(
         "conn_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
+
+
+def trending_words_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Top 15 words of keyword-matched valid posts for each hour in which their lines landed."""
+    j = judged(spark, root)
+    matched = words.keep_matching(rec.valid_posts(j, ("line_id", "received_at")))
+    hourly = matched.withColumn("hour", F.date_trunc("hour", "received_at"))
+    counts = words.exploded_words(hourly, ("hour",)).groupBy("hour", "word").agg(F.count(F.lit(1)).alias("count"))
+    return words.top_counts_by(counts, "hour", 15)
+
+
+# Post creation time as written in the feed, e.g. "Mon Oct 05 00:07:04 +0000 2026" (weekday dropped).
+_CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
+
+
+def late_posts(spark: SparkSession, root: str, min_lag_seconds: int = 3600) -> DataFrame:
+    """Valid posts whose line landed at least ``min_lag_seconds`` after the post was created, with the lag."""
+    j = judged(spark, root)
+    p = rec.valid_posts(j, ("line_id", "received_at"))
+    created = F.try_to_timestamp(F.substring("created_at", 5, 100), F.lit(_CREATED_AT_FORMAT))
+    lag = F.col("received_at").cast("long") - F.col("created").cast("long")
+    return (
+        p.select("line_id", "received_at", created.alias("created"))
+        .withColumn("lag_seconds", lag)
+        .where(F.col("lag_seconds") >= min_lag_seconds)
+        .select("line_id", F.col("created").alias("created_at"), "received_at", "lag_seconds")
+    )

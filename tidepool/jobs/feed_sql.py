@@ -166,3 +166,14 @@ FROM judged""")
 KEPT_WORD_COUNTS_SQL = _with(f"SELECT word, count(*) AS count FROM ({_KEPT_WORDS}) k GROUP BY word")
 
 READ_TWEET_LINES_SQL = "SELECT line_id, received_at, feed_file, raw FROM tweet_lines"
+
+TRENDING_WORDS_BY_HOUR_SQL = """
+WITH """ + JUDGED_LINES.strip() + f""",
+hourly AS (
+  SELECT date_trunc('hour', l.received_at) AS hour, w.word
+  FROM words w JOIN matched m USING (line_id) JOIN tweet_lines l USING (line_id) WHERE len(m.keywords) > 0
+)
+SELECT hour, rank, word, count FROM (
+  SELECT hour, word, count, CAST(row_number() OVER (PARTITION BY hour ORDER BY count DESC, word) AS INTEGER) AS rank
+  FROM (SELECT hour, word, count(*) AS count FROM hourly GROUP BY hour, word) c
+) r WHERE rank <= 15"""
