@@ -161,20 +161,29 @@ def trending_words_from_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_record_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Per connection: framed records, valid posts, rejects by reason and unterminated records."""
-    j = judged_chunk_records(spark, root)
-    per_conn = j.groupBy("conn_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("status") == rec.VALID, 1)).alias("valid"),
-        F.count(F.when(F.col("status") == rec.MALFORMED, 1)).alias("malformed"),
-        F.count(F.when(F.col("status") == rec.MISSING_FIELDS, 1)).alias("missing_fields"),
-        F.count(F.when(~F.col("terminated"), 1)).alias("unterminated"),
-    )
-    conns = chunks(spark, root).select("conn_id").distinct()
-    counts = ("records", "valid", "malformed", "missing_fields", "unterminated")
-    return conns.join(per_conn, "conn_id", "left").select(
-        "conn_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
-    )
+    """Per connection: framed records, valid posts, rejects by reason and unterminated records.
+
+    The rejected records are stored as a quarantine table (conn_id, record_no, reason, raw) on the way.
+    """
+    folder = run_folder(spark, "chunk-validation")
+    j = judged_chunk_records(spark, root).persist()
+    try:
+        rec.rejected_records(j, ("conn_id", "record_no")).write.parquet(f"{folder}/quarantine")
+        per_conn = j.groupBy("conn_id").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("status") == rec.VALID, 1)).alias("valid"),
+            F.count(F.when(F.col("status") == rec.MALFORMED, 1)).alias("malformed"),
+            F.count(F.when(F.col("status") == rec.MISSING_FIELDS, 1)).alias("missing_fields"),
+            F.count(F.when(~F.col("terminated"), 1)).alias("unterminated"),
+        )
+        conns = chunks(spark, root).select("conn_id").distinct()
+        counts = ("records", "valid", "malformed", "missing_fields", "unterminated")
+        conns.join(per_conn, "conn_id", "left").select(
+            "conn_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+        ).write.parquet(f"{folder}/per_connection")
+    finally:
+        j.unpersist()
+    return spark.read.parquet(f"{folder}/per_connection")
 
 
 def trending_words_by_hour(spark: SparkSession, root: str) -> DataFrame:

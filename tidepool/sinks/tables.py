@@ -68,3 +68,13 @@ def merge_by_key(new_rows: DataFrame, table: str, key: str, staging: str, block_
     spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "key_block"
     ).parquet(table)
+
+
+def drain(df: DataFrame) -> None:
+    """Run a branch to the end and discard its rows (the ``noop`` sink)."""
+    df.write.format("noop").mode("overwrite").save()
+
+
+def show_rows(df: DataFrame, n: int = 20) -> None:
+    """Print rows to the console, as a console sink does for a stream."""
+    df.show(n, truncate=False)
