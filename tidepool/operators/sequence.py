@@ -31,8 +31,11 @@ def _bucket_of(key: Column, cuts: list[float]) -> Column:
     return F.coalesce(search(0, len(cuts)), F.lit(0))
 
 
-def _numeric(c: Column) -> Column:
-    return F.when(c.isNotNull(), c.cast("long").cast("double"))
+def _numeric(df: DataFrame, c: Column) -> Column:
+    """The key as a double that orders like it: microseconds for timestamps, the value otherwise."""
+    dtype = df.select(c).schema.fields[0].dataType.typeName()
+    as_long = F.unix_micros(c.cast("timestamp")) if dtype in ("timestamp", "timestamp_ntz") else c.cast("long")
+    return as_long.cast("double")
 
 
 def number_rows(
@@ -51,7 +54,7 @@ def number_rows(
     """
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lead = _numeric(order[0])
+    lead = _numeric(df, order[0])
     probe = df.select(lead.alias("_lead"))
     fractions = [i / n for i in range(1, n)]
     cuts = sorted(set(probe.approxQuantile("_lead", fractions, relative_error))) if n > 1 else []
