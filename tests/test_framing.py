@@ -52,3 +52,51 @@ def test_chunk_validation_counts_add_up(spark):
     for r in rows:
         assert r.records == r.valid + r.malformed + r.missing_fields
         assert r.unterminated in (0, 1)
+
+
+def python_top_words(records, n=15):
+    import collections
+    import json as _json
+
+    import regex
+
+    from test_records import python_status
+    from tidepool.functions.text import STOP_WORDS, TRACK_KEYWORDS
+
+    stop = set(STOP_WORDS)
+    counts = collections.Counter()
+    for raw in records:
+        if python_status(raw) != "valid":
+            continue
+        text = _json.loads(raw)["text"]
+        found = {w.lower() for w in regex.findall(r"[\p{L}\p{N}_]+", text)}
+        if not found & set(TRACK_KEYWORDS):
+            continue
+        for piece in text.split(" "):
+            if regex.fullmatch(r"[A-Za-z0-9_]+", piece) and piece.lower() not in stop:
+                counts[piece.lower()] += 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:n]
+    return [(i + 1, w, c) for i, (w, c) in enumerate(ranked)]
+
+
+def test_trending_from_chunks_matches_brute_force(spark):
+    rows = duckdb.sql(f"SELECT conn_id, chunk_no, body FROM '{ODD}/feed_chunks.parquet'").fetchall()
+    expected = python_top_words([rec for _, _, rec, _ in python_frame(rows)])
+    got = [tuple(r) for r in feed.trending_words_from_chunks(spark, ODD).orderBy("rank").collect()]
+    assert got == expected
+
+
+def test_chunk_validation_matches_brute_force(spark):
+    from test_records import python_status
+
+    rows = duckdb.sql(f"SELECT conn_id, chunk_no, body FROM '{ODD}/feed_chunks.parquet'").fetchall()
+    framed = python_frame(rows)
+    expected = {}
+    for conn in {r[0] for r in rows}:
+        mine = [f for f in framed if f[0] == conn]
+        st = [python_status(f[2]) for f in mine]
+        expected[conn] = (len(mine), st.count("valid"), st.count("malformed"), st.count("missing_fields"),
+                          sum(1 for f in mine if not f[3]))
+    got = {r.conn_id: (r.records, r.valid, r.malformed, r.missing_fields, r.unterminated)
+           for r in feed.chunk_record_validation(spark, ODD).collect()}
+    assert got == expected

@@ -123,3 +123,14 @@ def test_late_posts_have_the_lag_they_report(spark):
     for r in rows:
         assert r.lag_seconds >= 3600
         assert int((r.received_at - r.created_at).total_seconds()) == r.lag_seconds
+
+
+def test_nested_binding_agrees_with_main_fields(spark):
+    from tidepool.jobs import feed
+
+    nested = feed.parse_tweets_nested(spark, ODD).select(
+        "line_id", F.col("user.id").alias("user_id"), F.col("retweeted_status.id").alias("retweeted_id"),
+        F.size("entities.hashtags").alias("tags"),
+    )
+    main = feed.parse_tweets(spark, ODD).select("line_id", "user_id", "retweeted_id", F.size("hashtags").alias("tags"))
+    assert sorted(map(tuple, nested.collect())) == sorted(map(tuple, main.collect()))
