@@ -118,3 +118,40 @@ def test_traded_quantity_law(spark):
     valid = ops.valid_requests(ops.with_reject_reason(jobs.requests(spark, SF)))
     bound = valid.agg(F.sum(3 * (F.floor(F.col("quantity") / 3) - 1))).collect()[0][0]
     assert 0 <= traded <= bound
+
+
+def test_stamp_time_uses_the_supplied_clock(spark):
+    clock = dt.datetime(2026, 10, 19, 8, 30)
+    rows = jobs.stamp_time(spark, SF, clock).collect()
+    assert rows and {r.stamped_at for r in rows} == {clock}
+    assert len(rows) == jobs.requests(spark, SF).count()
+
+
+def test_written_executions_read_back_as_computed(spark):
+    stored = jobs.write_executions(spark, SF)
+    n = jobs.numbered(spark, SF).count()
+    assert stored.count() == 3 * n
+    assert stored.select("execution_id").distinct().count() == 3 * n
+    computed = ops.to_executions(ops.flat_fills(ops.to_execution_requests(jobs.numbered(spark, SF)))).drop("execution_date")
+    assert sorted(map(tuple, stored.drop("execution_date").collect())) == sorted(map(tuple, computed.collect()))
+
+
+def test_fill_feed_has_three_rows_per_new_order(spark):
+    feed_rows = jobs.order_execution_feed(spark, SF)
+    per_order = feed_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set("fill_no").alias("f"))
+    assert per_order.where((F.col("n") != 3) | (F.size("f") != 3)).count() == 0
+    assert per_order.count() == jobs.numbered(spark, SF).count()
+
+
+def test_order_latency_against_exact_values(spark):
+    rows = {r.symbol: r for r in jobs.order_latency(spark, SF).collect()}
+    valid = ops.valid_requests(ops.with_reject_reason(jobs.requests(spark, SF))).where(F.col("execution_date").isNotNull())
+    exact = valid.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min((F.unix_micros("received_at") - F.unix_micros("execution_date")) / 1e6).alias("lo"),
+        F.max((F.unix_micros("received_at") - F.unix_micros("execution_date")) / 1e6).alias("hi"),
+    ).collect()
+    for e in exact:
+        r = rows[e.symbol]
+        assert (r.requests, r.min_lag, r.max_lag) == (e.n, e.lo, e.hi)
+        assert r.min_lag <= r.p50_lag <= r.p99_lag <= r.max_lag

@@ -66,6 +66,7 @@ CASES = [
     (orders.traded_quantity_deduplicated, orders_sql.TRADED_QUANTITY_DEDUPLICATED_SQL),
     (streams.running_traded_quantity, orders_sql.RUNNING_TRADED_QUANTITY_SQL),
     (feed.trending_words_by_hour, feed_sql.TRENDING_WORDS_BY_HOUR_SQL),
+    (feed.account_share, feed_sql.ACCOUNT_SHARE_SQL),
 ]
 
 

@@ -84,14 +84,3 @@ def mentions_keyword(text: Column, keywords: tuple[str, ...] = TRACK_KEYWORDS) -
 def text_preview(text: Column, length: int = 20) -> Column:
     """First ``length`` code points of the text followed by ``...``, appended even to short text."""
     return F.concat(F.substring(text, 1, length), F.lit("..."))
-
-
-def leaderboard_line(pairs: Column) -> Column:
-    """Join an array of ``struct(rank, label, count)`` as ``label:count`` pairs by two spaces, in rank order."""
-    ordered = F.array_sort(pairs)
-    return F.coalesce(
-        F.array_join(
-            F.transform(ordered, lambda p: F.concat(p["label"], F.lit(":"), p["count"].cast("string"))), "  "
-        ),
-        F.lit(""),
-    )

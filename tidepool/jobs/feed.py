@@ -211,3 +211,19 @@ def late_posts(spark: SparkSession, root: str, min_lag_seconds: int = 3600) -> D
         .where(F.col("lag_seconds") >= min_lag_seconds)
         .select("line_id", F.col("created").alias("created_at"), "received_at", "lag_seconds")
     )
+
+
+def account_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting account: valid posts, counted words, and their shares of all valid posts and words."""
+    p = posts(spark, root)
+    per_user = p.select("user_id", F.size(words.words_of_text(F.col("text"))).alias("_words")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum("_words"), F.lit(0)).cast("bigint").alias("words")
+    )
+    totals = per_user.agg(F.sum("posts").alias("_all_posts"), F.sum("words").alias("_all_words"))
+    return per_user.crossJoin(F.broadcast(totals)).select(
+        "user_id",
+        "posts",
+        "words",
+        (F.col("posts") / F.col("_all_posts")).alias("post_share"),
+        F.when(F.col("_all_words") > 0, F.col("words") / F.col("_all_words")).otherwise(F.lit(0.0)).alias("word_share"),
+    )

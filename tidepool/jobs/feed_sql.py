@@ -177,3 +177,13 @@ SELECT hour, rank, word, count FROM (
   SELECT hour, word, count, CAST(row_number() OVER (PARTITION BY hour ORDER BY count DESC, word) AS INTEGER) AS rank
   FROM (SELECT hour, word, count(*) AS count FROM hourly GROUP BY hour, word) c
 ) r WHERE rank <= 15"""
+
+ACCOUNT_SHARE_SQL = _with("""
+SELECT user_id, posts, words, posts / sum(posts) OVER () AS post_share,
+       CASE WHEN sum(words) OVER () > 0 THEN words / sum(words) OVER () ELSE 0.0 END AS word_share
+FROM (
+  SELECT CAST(json_extract_string(p.raw, '$.user.id') AS BIGINT) AS user_id, count(*) AS posts,
+         CAST(coalesce(sum(w.n), 0) AS BIGINT) AS words
+  FROM posts p LEFT JOIN (SELECT line_id, count(*) AS n FROM words GROUP BY line_id) w USING (line_id)
+  GROUP BY 1
+) u""")

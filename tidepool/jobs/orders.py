@@ -249,3 +249,20 @@ def replayed_executions(spark: SparkSession, root: str) -> DataFrame:
 
 def traded_quantity_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     return stored.traded_quantity_deduplicated(executions(spark, root))
+
+
+def order_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol of valid requests: how long after creation orders reach the gateway (seconds).
+
+    Requests without a creation time are left out. Percentiles are approximate (bounded memory).
+    """
+    valid = ops.valid_requests(ops.with_reject_reason(requests(spark, root))).where(F.col("execution_date").isNotNull())
+    lag = (F.unix_micros("received_at") - F.unix_micros("execution_date")) / 1e6
+    return valid.select("symbol", lag.alias("lag")).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("lag").alias("min_lag"),
+        F.percentile_approx("lag", 0.5, 10000).alias("p50_lag"),
+        F.percentile_approx("lag", 0.99, 10000).alias("p99_lag"),
+        F.max("lag").alias("max_lag"),
+        F.count(F.when(F.col("lag") >= 60, 1)).alias("late_requests"),
+    )

@@ -19,6 +19,7 @@ from tidepool.functions.text import (
     tokens_of,
     usable_hashtag,
     without_stop_words,
+    words_of as words_of_text,
 )
 
 
@@ -138,7 +139,3 @@ def leaderboard(top: DataFrame, unit_col: str = "word") -> DataFrame:
     ordered = F.array_sort(pairs)
     line = F.array_join(F.transform(ordered, lambda p: F.concat(p["label"], F.lit(":"), p["count"].cast("string"))), "  ")
     return top.agg(F.coalesce(line, F.lit("")).alias("leaderboard"))
-
-
-def preview_column(text: Column, length: int = 20) -> Column:
-    return F.concat(F.substring(text, 1, length), F.lit("..."))
