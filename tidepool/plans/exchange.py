@@ -90,14 +90,15 @@ def run_order_batch(
         order_rows = ops.to_order_log(numbered)
         if fills == "pooled":
             order_rows = order_rows.persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(order_rows, f"{out_dir}/order_log", batch_id)
+        logged = Observation(f"order_log_{batch_id}")
+        write_batch(order_rows.observe(logged, F.count(F.lit(1)).alias("numbered")), f"{out_dir}/order_log", batch_id)
     finally:
         checked.unpersist()
     run = OrderRun(out_dir, batch_id, first_id)
     stored = run.batch(spark, "order_log") if fills != "pooled" else order_rows
     flat = ops.flat_fills(ops.to_execution_requests(stored), clock)
     if fills == "count":
-        made = flat.agg(F.count(F.lit(1)).alias("fills"), F.count(F.lit(1)).alias("_n")).collect()[0]["fills"]
+        made = flat.count()
         spark.createDataFrame([(int(made),)], "fills bigint").write.mode("overwrite").parquet(
             f"{out_dir}/fill_count/batch_id={batch_id}"
         )
@@ -112,7 +113,7 @@ def run_order_batch(
             feed = flat.select("order_id", "fill_no", "execution_date")
             write_batch(feed, f"{out_dir}/fill_feed", batch_id)
         flat.unpersist()
-    numbered_count = spark.read.parquet(f"{out_dir}/order_log/batch_id={batch_id}").count()
+    numbered_count = logged.get.get("numbered", 0) or 0
     got = stages.get
     run.stages = {
         "requests": int(got.get("requests", 0) or 0),
