@@ -155,3 +155,16 @@ def test_order_latency_against_exact_values(spark):
         r = rows[e.symbol]
         assert (r.requests, r.min_lag, r.max_lag) == (e.n, e.lo, e.hi)
         assert r.min_lag <= r.p50_lag <= r.p99_lag <= r.max_lag
+
+
+def test_numbering_splits_a_hot_leading_key(spark):
+    from tidepool.operators.sequence import number_rows
+
+    # Made-up rows: a third share one timestamp, the rest are spread out.
+    hot = [(T0, i) for i in range(3000)]
+    rest = [(T0 + dt.timedelta(seconds=i + 1), 10_000 + i) for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, "received_at timestamp, request_id long").repartition(5)
+    numbered = number_rows(df, [F.col("received_at"), F.col("request_id")], "n", num_buckets=12)
+    rows = sorted(numbered.collect(), key=lambda r: r.n)
+    assert [r.n for r in rows] == list(range(1, 9001))
+    assert [(r.received_at, r.request_id) for r in rows] == sorted(hot + rest)

@@ -1,9 +1,9 @@
 """Ordered numbering and running totals without funnelling rows through one task.
 
-``number_rows`` gives gapless numbers 1, 2, 3, ... in a total order. The leading order column is
-cut into buckets at approximate quantiles (a bounded list of cut points, computed once), so each
-bucket holds a similar share of rows whatever the key skew. A row's bucket is a pure function of
-its key, so every use of it (counting, numbering, a recomputation after a lost executor) agrees.
+``number_rows`` gives gapless numbers 1, 2, 3, ... in a total order. The order key is cut into
+buckets at cut points taken from a seeded sample of bounded size (computed once), so each bucket
+holds a similar share of rows whatever the key skew. A row's bucket is a pure function of its
+key, so every use of it (counting, numbering, a recomputation after a lost executor) agrees.
 Bucket sizes are prefix-summed over the small bucket table, broadcast (its size is fixed by the
 bucket count), and each row adds its ``row_number`` inside its bucket.
 
@@ -19,23 +19,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_of(key: Column, cuts: list[float]) -> Column:
+def _bucket_of(key: Column, cuts: list[Column]) -> Column:
     """Index of the bucket holding ``key``: the number of cut points <= key, by binary search."""
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(key < F.lit(cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        return F.when(key < cuts[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return F.coalesce(search(0, len(cuts)), F.lit(0))
+    return search(0, len(cuts))
 
 
-def _numeric(df: DataFrame, c: Column) -> Column:
-    """The key as a double that orders like it: microseconds for timestamps, the value otherwise."""
-    dtype = df.select(c).schema.fields[0].dataType.typeName()
-    as_long = F.unix_micros(c.cast("timestamp")) if dtype in ("timestamp", "timestamp_ntz") else c.cast("long")
-    return as_long.cast("double")
+def _sort_key(row) -> tuple:
+    """Python ordering of a sampled key that matches Spark's ascending, nulls-first order."""
+    return tuple((v is not None, v) for v in row)
+
+
+def _cut_points(df: DataFrame, order: list[Column], n: int, sample_per_bucket: int, seed: int) -> list[Column]:
+    """Up to ``n - 1`` cut points on the whole order key, from a seeded sample of bounded size.
+
+    Cutting the whole key (not only its leading column) splits a hot leading value, such as one
+    timestamp shared by a third of the rows, across buckets like any other range.
+    """
+    keys = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
+    total = keys.count()
+    if total == 0 or n <= 1:
+        return []
+    fraction = min(1.0, n * sample_per_bucket / total)
+    sample = sorted((tuple(r) for r in keys.sample(False, fraction, seed).collect()), key=_sort_key)
+    if not sample:
+        return []
+    types = [f.dataType for f in keys.schema.fields]
+    picked = []
+    for i in range(1, n):
+        cut = sample[min(len(sample) - 1, i * len(sample) // n)]
+        if not picked or _sort_key(cut) > _sort_key(picked[-1]):
+            picked.append(cut)
+    return [F.struct(*[F.lit(v).cast(t).alias(f"_k{j}") for j, (v, t) in enumerate(zip(cut, types))]) for cut in picked]
 
 
 def number_rows(
@@ -44,21 +65,19 @@ def number_rows(
     out_col: str = "row_no",
     start: int | Column = 1,
     num_buckets: int | None = None,
-    relative_error: float = 0.001,
+    sample_per_bucket: int = 64,
+    seed: int = 17,
 ) -> DataFrame:
     """Add ``out_col``: ``start``, ``start + 1``, ... in ``order``, with no gap, whatever the input partitioning.
 
-    The leading order column must be numeric or a timestamp. Rows tied on the whole order are
-    numbered in an arbitrary order among themselves, so the order should be unique or ties
-    should be interchangeable copies.
+    Rows tied on the whole order are numbered in an arbitrary order among themselves, so the order
+    should be unique or ties should be interchangeable copies.
     """
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lead = _numeric(df, order[0])
-    probe = df.select(lead.alias("_lead"))
-    fractions = [i / n for i in range(1, n)]
-    cuts = sorted(set(probe.approxQuantile("_lead", fractions, relative_error))) if n > 1 else []
-    bucketed = df.withColumn("_bucket", _bucket_of(lead, cuts) if cuts else F.lit(0))
+    cuts = _cut_points(df, order, n, sample_per_bucket, seed)
+    key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
+    bucketed = df.withColumn("_bucket", _bucket_of(key, cuts) if cuts else F.lit(0))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
