@@ -3,7 +3,8 @@
 One run judges every record once (the judged frame is persisted), writes the quarantine of
 rejected records with their reason, counts the words (or hashtags) of keyword-matched valid
 posts, writes the counts, the top 15, the stage counts and the display line, and prints the line.
-Stage counts are gathered with ``observe`` while the data passes, with no extra scan.
+Record counts are gathered with ``observe`` on the quarantine write (a result stage, committed
+once per task even after retries), so they cost no extra scan.
 """
 
 from __future__ import annotations
@@ -58,12 +59,12 @@ def run_trending(
         )
         rejected_records(observed, keys).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
-        matching = Observation("matched_posts")
-        posts = keep_matching(valid_posts(judged, keys), keywords).observe(
-            matching, F.count(F.lit(1)).alias("matched")
-        )
+        posts = keep_matching(valid_posts(judged, keys), keywords)
         units = exploded_words(posts) if unit == "word" else exploded_hashtags(posts)
         unit_counts(units, unit).write.mode("overwrite").parquet(f"{out_dir}/counts")
+        # Counted with an action of its own: an observation upstream of the count's shuffle could
+        # count twice if a lost executor made Spark re-run that stage.
+        matched = posts.count()
     finally:
         judged.unpersist()
 
@@ -71,7 +72,7 @@ def run_trending(
     top = top_counts(counts, n, unit).persist()
     top.write.mode("overwrite").parquet(f"{out_dir}/top")
     total_units = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).collect()[0]["n"]
-    stats = {**records.get, **matching.get}
+    stats = {**records.get, "matched": matched}
     summary_row = [int(stats.get(c, 0) or 0) for c in SUMMARY_COLUMNS[:-1]] + [int(total_units)]
     spark.createDataFrame([tuple(summary_row)], ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS)).coalesce(1).write.mode(
         "overwrite"
