@@ -76,3 +76,36 @@ def test_order_stream_restart_leaves_no_gap(spark, scratch):
     executions = spark.read.parquet(f"{scratch}/out/executions")
     assert executions.count() == 3 * len(ids)
     assert executions.select("execution_id").distinct().count() == 3 * len(ids)
+
+
+def test_landing_restart_reads_every_line_once(spark, scratch):
+    parts = split_into_files(read_table(spark, SF, "tweet_lines"), f"{scratch}/all", 4, "line_id")
+    os.makedirs(f"{scratch}/in")
+    for p in parts[:2]:
+        os.rename(p, f"{scratch}/in/{os.path.basename(p)}")
+    run(live.start_landing(stream_of(spark, f"{scratch}/in", TWEET_LINES), f"{scratch}/out", f"{scratch}/ck"))
+    for p in parts[2:]:
+        os.rename(p, f"{scratch}/in/{os.path.basename(p)}")
+    run(live.start_landing(stream_of(spark, f"{scratch}/in", TWEET_LINES), f"{scratch}/out", f"{scratch}/ck"))
+    assert spark_bag(spark.read.parquet(f"{scratch}/out")) == spark_bag(read_table(spark, SF, "tweet_lines"))
+
+
+def test_running_totals_restart_counts_each_fill_once(spark, scratch):
+    from tidepool.jobs import orders as order_jobs
+
+    parts = split_into_files(read_table(spark, SF, "order_executions"), f"{scratch}/all", 3, "execution_id")
+    os.makedirs(f"{scratch}/in")
+    os.rename(parts[0], f"{scratch}/in/part01")
+    from tidepool.sources.tables import ORDER_EXECUTIONS
+
+    run(live_orders.start_running_totals(stream_of(spark, f"{scratch}/in", ORDER_EXECUTIONS), f"{scratch}/out", f"{scratch}/ck"))
+    for p in parts[1:]:
+        os.rename(p, f"{scratch}/in/{os.path.basename(p)}")
+    run(live_orders.start_running_totals(stream_of(spark, f"{scratch}/in", ORDER_EXECUTIONS), f"{scratch}/out", f"{scratch}/ck"))
+    totals = spark.read.parquet(f"{scratch}/out/totals")
+    last = totals.agg(F.max("batch_id")).collect()[0][0]
+    final = totals.where(F.col("batch_id") == last).select("fills", "traded_quantity").collect()[0]
+    expected_fills = order_jobs.total_fill_count(spark, SF).collect()[0].fills
+    expected_qty = order_jobs.traded_quantity(spark, SF).collect()[0].traded_quantity
+    assert (final.fills, final.traded_quantity) == (expected_fills, expected_qty)
+    assert totals.select("batch_id").distinct().count() == 3

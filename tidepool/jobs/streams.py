@@ -24,14 +24,7 @@ def read_tweet_stream(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines streamed with their declared schema into a file table, exactly once."""
     folder = run_folder(spark, "tweet-stream")
     stream = read_table_stream(spark, root, "tweet_lines", max_files_per_trigger=1)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{folder}/lines")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**_ONCE)
-        .start()
-    )
-    _await(query)
+    _await(live.start_landing(stream, f"{folder}/lines", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/lines")
 
 
@@ -64,14 +57,7 @@ def resume_word_counts(spark: SparkSession, root: str) -> DataFrame:
 def read_order_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "order-stream")
     stream = read_table_stream(spark, root, "order_requests", max_files_per_trigger=1)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{folder}/requests")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**_ONCE)
-        .start()
-    )
-    _await(query)
+    _await(live.start_landing(stream, f"{folder}/requests", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/requests")
 
 

@@ -127,3 +127,14 @@ def start_word_count_log(
 def current_counts(spark, out_dir: str) -> DataFrame:
     """Each word's latest total across all stored batches."""
     return latest_per_unit(spark.read.parquet(f"{out_dir}/updates"), "word")
+
+
+def start_landing(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Copy a stream into a Parquet table; the file sink's log makes each row land exactly once."""
+    return (
+        stream.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
