@@ -2,8 +2,8 @@
 
 A non-blank record is a valid post when, ignoring surrounding white space, it is exactly one JSON
 object whose required fields are present, non-null and of the right JSON type. Everything runs on
-Spark's own JSON parser (``try_parse_json`` into a VARIANT), column expressions and regexes; no
-Python code touches a row.
+Spark's own JSON parser (``try_parse_json`` into a VARIANT) and column expressions; no Python code
+touches a row.
 """
 
 from __future__ import annotations
