@@ -1,7 +1,6 @@
 """Order operators: the reference scenario, edge cases, and gapless numbering under any partitioning."""
 
 import datetime as dt
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import TRACK_KEYWORDS, text_preview as preview_of
+from tidepool.functions.text import TRACK_KEYWORDS, text_preview as preview_of, words_of
 from tidepool.operators import records as rec
 from tidepool.operators import sketches, words
 from tidepool.plans.trending import run_trending
@@ -216,7 +216,7 @@ def late_posts(spark: SparkSession, root: str, min_lag_seconds: int = 3600) -> D
 def account_share(spark: SparkSession, root: str) -> DataFrame:
     """Per posting account: valid posts, counted words, and their shares of all valid posts and words."""
     p = posts(spark, root)
-    per_user = p.select("user_id", F.size(words.words_of_text(F.col("text"))).alias("_words")).groupBy("user_id").agg(
+    per_user = p.select("user_id", F.size(words_of(F.col("text"))).alias("_words")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum("_words"), F.lit(0)).cast("bigint").alias("words")
     )
     totals = per_user.agg(F.sum("posts").alias("_all_posts"), F.sum("words").alias("_all_words"))
