@@ -36,7 +36,7 @@ def test_matches_brute_force(spark, run_dir):
 def test_overfull_buckets_split(spark):
     entries = spark.range(4000).select(F.xxhash64("id").alias("address"))
     found = directory(entries, 300)
-    sizes = entries.withColumn("cell", F.shiftrightunsigned("address", 44)).join(found, "cell").groupBy("bucket", "depth").count().collect()
+    sizes = entries.withColumn("cell", F.shiftrightunsigned("address", 48)).join(found, "cell").groupBy("bucket", "depth").count().collect()
     assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) <= 300 and min(r["depth"] for r in sizes) >= 4
 
 

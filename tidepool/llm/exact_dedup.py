@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Address bits that the directory can use: at most a million cells, about 24 MB.
-DIRECTORY_BITS = 20
+#: Address bits that the directory can use: at most 65,536 cells, about 6 MB.
+DIRECTORY_BITS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import exact_dedup, sharding, token_counts, token_files, warc
+from tidepool.llm import exact_dedup, near_dedup, sharding, token_counts, token_files, warc
 from tidepool.session import run_folder
 
 
@@ -51,3 +51,8 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "warc")
     archives = warc.write_archives(table(spark, root, "pages"), folder)
     return warc.read_records(warc.normalise(archives, folder)).drop("url", "payload")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose two-word shingles overlap by 80 % or more, one of each marked as kept."""
+    return near_dedup.near_duplicates(table(spark, root, "documents"), run_folder(spark, "near-duplicates"), words=2)
