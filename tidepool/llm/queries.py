@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import exact_dedup, near_dedup, sharding, token_counts, token_files, warc
+from tidepool.llm import decontamination, exact_dedup, near_dedup, quality, sharding, token_counts, token_files, warc
 from tidepool.session import run_folder
 
 
@@ -56,3 +56,13 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose two-word shingles overlap by 80 % or more, one of each marked as kept."""
     return near_dedup.near_duplicates(table(spark, root, "documents"), run_folder(spark, "near-duplicates"), words=2)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score from 0 to 1 for every document, learned from the labelled ones."""
+    return quality.quality_scores(table(spark, root, "documents"), table(spark, root, "labels"), run_folder(spark, "quality"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark item with few edits."""
+    return decontamination.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
