@@ -25,7 +25,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         before, step = state, step + 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         smallest = larger.groupBy("a").agg(F.min("b").alias("low"))
         others = larger.join(smallest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = others.unionByName(smallest.select("a", F.col("low").alias("b"))).distinct()

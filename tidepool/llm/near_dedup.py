@@ -5,9 +5,9 @@ hashes of a band are candidates. A candidate pair's signatures are compared a ba
 once the posterior chance that the pair reaches the threshold falls below the chosen miss probability, the
 pair is dropped. Survivors are verified on their full shingle sets.
 
-Groups of copies can be huge, so the members of a band are first compared with one leader each, over a few rounds
-with other leaders. Only members that still lie in different components are then compared with each
-other, which finds every link that joins components without listing the pairs inside one.
+Groups of copies can be huge, so the members of a band are first compared with a few leaders only. Members
+that still lie in another component than most of their band are then compared with all of it, a block of members
+at a time. That finds every link that joins components without listing the pairs inside one.
 """
 
 from __future__ import annotations
@@ -66,26 +66,58 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(sketch, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, threshold: float, miss: float) -> DataFrame:
-    """Pairs (a, b) whose signatures leave a similarity of ``threshold`` possible."""
-    least = least_matches(threshold, miss)
+def possible_pairs(one: np.ndarray, other: np.ndarray, least: list[int]) -> np.ndarray:
+    """Which rows of two signature tables leave the threshold behind ``least`` possible, a batch of hashes at a time."""
+    open_, matches = np.arange(len(one)), np.zeros(len(one), "int64")
+    for i, fewest in enumerate(least):
+        part = slice(i * BATCH, (i + 1) * BATCH)
+        matches[open_] += (one[open_, part] == other[open_, part]).sum(axis=1)
+        open_ = open_[matches[open_] >= fewest]
+    return open_
 
+
+def _signatures(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), "<u2").reshape(-1, HASHES)
+
+
+def _likely(pairs: DataFrame, classes: DataFrame, least: list[int]) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may be similar enough."""
     @F.pandas_udf("boolean")
     def possible(left: pd.Series, right: pd.Series) -> pd.Series:
-        one = np.frombuffer(b"".join(left), "<u2").reshape(-1, HASHES)
-        other = np.frombuffer(b"".join(right), "<u2").reshape(-1, HASHES)
-        open_, matches = np.arange(len(one)), np.zeros(len(one), "int64")
-        for i, fewest in enumerate(least):
-            part = slice(i * BATCH, (i + 1) * BATCH)
-            matches[open_] += (one[open_, part] == other[open_, part]).sum(axis=1)
-            open_ = open_[matches[open_] >= fewest]
-        return pd.Series(np.isin(np.arange(len(one)), open_))
+        return pd.Series(np.isin(np.arange(len(left)), possible_pairs(_signatures(left), _signatures(right), least)))
 
     own = classes.select(F.col("class_id").alias("a"), F.col("signature").alias("left"))
     other = classes.select(F.col("class_id").alias("b"), F.col("signature").alias("right"))
     return pairs.join(own, "a").join(other, "b").where(possible("left", "right")).select("a", "b")
 
 
+def _likely_across(members: DataFrame, classes: DataFrame, least: list[int], block: int = 64) -> DataFrame:
+    """Pairs (a, b) of a band in different components that may be similar enough.
+
+    ``members`` has band, class_id and root. One side of such a pair lies outside the band's largest component.
+    """
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1")
+    rows = members.join(sizes.drop("roots"), "band").join(classes.select("class_id", "signature"), "class_id")
+    place = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("size") / block))
+    blocks = rows.groupBy("band", place.alias("block")).agg(F.collect_list(F.struct("class_id", "root", "signature")).alias("m")).select(
+        "band", F.col("m.class_id").alias("others"), F.col("m.root").alias("other_roots"), F.col("m.signature").alias("signatures"))
+    strays = rows.where("root != main").select("band", "class_id", "root", "signature")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [np.zeros((0, 2), "int64")]
+            for own, root, sketch, others, roots, sketches in batch.itertuples(index=False):
+                apart = np.flatnonzero(roots != root)
+                table = _signatures(list(sketches))[apart]
+                near = others[apart[possible_pairs(np.broadcast_to(_signatures([sketch]), table.shape), table, least)]]
+                pairs.append(np.column_stack([np.maximum(near, own), np.minimum(near, own)]))
+            yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+
+    joined = strays.join(blocks, "band").select("class_id", "root", "signature", "others", "other_roots", "signatures")
+    return joined.mapInPandas(compare, "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +138,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 
 def near_duplicates(
-    docs: DataFrame, folder: str, words: int = 5, percent: int = 80, miss: float = 0.001, leader_rounds: int = 3,
+    docs: DataFrame, folder: str, words: int = 5, percent: int = 80, miss: float = 0.001, leaders: int = 3,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for every row of ``docs``.
@@ -136,29 +168,18 @@ def near_duplicates(
     candidates = open_.select("class_id").distinct()
     texts = stored(rows.withColumnRenamed("doc_id", "class_id").join(candidates, "class_id", "semi").dropDuplicates(["class_id"]), "texts")
 
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    for turn in range(leader_rounds + 1):
-        labelled = open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-            "band", "class_id", F.coalesce("root", "class_id").alias("root"))
-        mixed = labelled.groupBy("band").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min(F.struct(F.xxhash64("class_id", F.lit(turn)).alias("order"), "class_id", "root")).alias("leader"),
-        ).where("low != high")
-        open_ = stored(labelled.join(mixed.select("band", "leader"), "band"), f"open-{turn}")
-        if open_.isEmpty():
-            break
-        if turn < leader_rounds:
-            pairs = open_.where("root != leader.root").select("class_id", F.col("leader.class_id").alias("other"))
-        else:
-            other = open_.select("band", F.col("class_id").alias("other"), F.col("root").alias("other_root"))
-            pairs = open_.join(other, "band").where("root < other_root").select("class_id", "other")
-        pairs = pairs.select(F.greatest("class_id", "other").alias("a"), F.least("class_id", "other").alias("b")).distinct()
-        likely = stored(_likely(pairs, classes, percent / 100, miss), f"likely-{turn}")
-        found = stored(_confirmed(likely, texts, words, percent), f"links-{turn}")
-        links = links.unionByName(found)
-        roots = components(links, f"{folder}/components-{turn}")
-        open_ = open_.select("band", "class_id")
+    least = least_matches(percent / 100, miss)
+    order = [F.min(F.struct(F.xxhash64("class_id", F.lit(i)), "class_id"))["class_id"] for i in range(leaders)]
+    led = open_.join(open_.groupBy("band").agg(F.array(*order).alias("leaders")), "band")
+    pairs = led.select("class_id", F.explode("leaders").alias("other")).where("class_id != other")
+    pairs = pairs.select(F.greatest("class_id", "other").alias("a"), F.least("class_id", "other").alias("b")).distinct()
+    links = stored(_confirmed(stored(_likely(pairs, classes, least), "led"), texts, words, percent), "led-links")
+    roots = components(links, f"{folder}/led-components")
+    members = stored(open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "band", "class_id", F.coalesce("root", "class_id").alias("root")), "members")
+    across = stored(_confirmed(stored(_likely_across(members, classes, least), "across"), texts, words, percent), "across-links")
+    if not across.isEmpty():
+        roots = components(links.unionByName(across), f"{folder}/components")
 
     own = classes.select("set_key", "class_id").join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_key", F.coalesce("root", "class_id").alias("root"))

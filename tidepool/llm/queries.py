@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, exact_dedup, near_dedup, quality, sharding, token_counts, token_files, warc
+from tidepool.llm import (
+    decontamination, exact_dedup, near_dedup, pieces, quality, sharding, suffix_dedup, token_counts, token_files, warc,
+)
 from tidepool.session import run_folder
 
 
@@ -66,3 +68,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of a document that repeats a benchmark item with few edits."""
     return decontamination.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    path = tokenizer("piece_bpe_32k.model")
+    docs = table(spark, root, "documents")
+    return pieces.encode_texts(docs, path).select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(pieces.decode_ids(path)("ids")).alias("decoded_crc32"))
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when every 50-byte string that also starts in an earlier one goes."""
+    found = suffix_dedup.remove_repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
