@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import WordCache, load_tokenizer, spaced_words
+from tidepool.llm.words import WordCache, load_tokenizer, spaced_words, without_marks
 
 
 def frequent_words(docs: DataFrame, text_col: str, words: int, sample_rows: int) -> list[str]:
@@ -49,7 +49,7 @@ def token_counts(
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(tokenizer_path)
-        lengths = WordCache(lambda new: [len(x) for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)], table.value)
+        lengths = WordCache(lambda new: [len(x) for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)], table.value, cut=without_marks)
         for batch in batches:
             numbers = []
             for text in batch.pop("text"):

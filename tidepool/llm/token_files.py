@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.files import attempt_file, open_new, open_old
-from tidepool.llm.words import WordCache, load_tokenizer
+from tidepool.llm.words import WordCache, load_tokenizer, without_marks
 
 MAGIC = b"TIDTOK01"
 FOOTER = "<Q32s8s"
@@ -37,11 +37,18 @@ def id_encoder(tokenizer_path: str, end_id: int | None):
     """
     tokenizer = load_tokenizer(tokenizer_path)
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    model = tokenizer.model
+    lowers = tokenizer.encode("Word", add_special_tokens=False).ids == [token.id for token in model.tokenize("word")]
 
-    cache = WordCache(encode)
+    def encode(words: list[bytes]) -> list[bytes]:
+        plain = {word for word in words if lowers and word.isalpha()}  # ASCII letters only: nothing to normalize or cut
+        others = [word for word in words if word not in plain]
+        found = tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        ids = {word: x.ids for word, x in zip(others, found, strict=True)}
+        ids |= {word: [token.id for token in model.tokenize(word.decode().lower())] for word in plain}
+        return [struct.pack(f"<{len(ids[word])}I", *ids[word]) for word in words]
+
+    cache = WordCache(encode, cut=without_marks)
     end = b"" if end_id is None else struct.pack("<I", end_id)
 
     def serialize(text: str) -> bytes:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 #: A space after a white-space character: there the words can't be cut at every space.
 WIDE_SPACE = re.compile(r"\s ")
+MARKS = ".,;:!?|%$&*#"
 WORD_END = re.compile(r"(?<=\S)(?= )")
 
 
@@ -34,21 +35,38 @@ def spaced_words(text: str) -> list[str]:
     return [first, *(" " + word for word in rest)] if first else [" " + word for word in rest]
 
 
+def without_marks(word: str | bytes) -> tuple[str | bytes, str | bytes]:
+    """``word`` without the marks at its end, and these.
+
+    Tokenizers that keep letters and digits apart from marks never put both sides of this cut in a token.
+    """
+    core = word.rstrip(MARKS if isinstance(word, str) else MARKS.encode())
+    last = core[-1:] if isinstance(core, str) else core.decode()[-1:]
+    return (core, word[len(core) :]) if last.isalnum() else (word, word[:0])
+
+
 class WordCache(dict):
     """What ``encode`` gives for each word, kept for words seen before.
 
     ``known`` holds the frequent words and stays; others are forgotten when ``room`` of them are kept.
-    ``encode`` takes a list of words and returns one value for each.
+    ``encode`` takes a list of words and returns one value for each. With ``cut``, a word is encoded as two parts whose
+    values are added.
     """
 
-    def __init__(self, encode: Callable[[list], list], known: dict | None = None, room: int = 400_000):
+    def __init__(self, encode: Callable[[list], list], known: dict | None = None, room: int = 400_000, cut: Callable | None = None):
         super().__init__(known or {})
-        self.encode, self.known, self.room = encode, known or {}, room
+        self.encode, self.known, self.room, self.cut = encode, known or {}, room, cut
 
     def learn(self, words: list) -> None:
         """Encode those of ``words`` that aren't kept yet, in one call."""
         if len(self) > len(self.known) + self.room:
             self.clear()
             self.update(self.known)
-        if missing := [word for word in dict.fromkeys(words) if word not in self]:
-            self.update(zip(missing, self.encode(missing), strict=True))
+        missing = [word for word in dict.fromkeys(words) if word not in self]
+        cuts = [(word, *self.cut(word)) for word in missing] if self.cut else []
+        cuts = [(word, core, marks) for word, core, marks in cuts if marks]
+        whole = set(missing).difference(word for word, *_ in cuts)
+        parts = [part for part in whole.union(*(x[1:] for x in cuts)) if part not in self]
+        if parts:
+            self.update(zip(parts, self.encode(parts), strict=True))
+        self.update((word, self[core] + self[marks]) for word, core, marks in cuts)
