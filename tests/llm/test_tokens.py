@@ -11,7 +11,7 @@ from tidepool.llm.words import load_tokenizer, spaced_words
 TEXTS = [
     None, "", " ", "\n", "a b", "a  b", "a \n b", " lead and trail ", "It's  we'll\t\tgo", "x\n\n\ny", "  a  b", "a\x1c b\x1fc", "漢字 かな",
     "é á ́b", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "<|startoftext|> x", "1234 5.6e7 --- !!", "word " * 3000, "y" * 5000,
-    "\U0001f600 \U0001f468‍\U0001f469 ok", "ΑΣ Σ", "İstanbul ǅ", "tab\tsep \r\n end\r\n", "\x00 \x7f", "a\u0085 b", "a᠎ b ​ c",
+    "\U0001f600 \U0001f468‍\U0001f469 ok", "ΑΣ Σ", "İstanbul ǅ", "tab\tsep \r\n end\r\n", "\x00 \x7f", "a\u0085 b", "\"So,\" (x). it's! l'é, a\u2019. U.S. 5% $5 ?! end...", "a᠎ b ​ c",
 ]
 SCHEMA = "doc_id long, text string, n_tokens string"
 

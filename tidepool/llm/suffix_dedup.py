@@ -20,11 +20,25 @@ from pyspark.sql import functions as F
 
 GRAM = 16
 PLACE_BITS = 24
-BUFFER = 1 << 20
+BUFFER = 3 << 20
 #: What is known of a segment: hash of its q-gram, document, first byte in the document, and length.
 SEGMENT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
+def packed_rows(rows: np.ndarray, parts: int) -> bytes:
+    """``rows`` of one of ``parts`` parts as byte planes, most of which compress to nothing.
+
+    Half of what is left of the hash is kept: rows that then seem to share a q-gram are told apart by their text.
+    """
+    rows = rows.copy()
+    rows["gram"] = rows["gram"] // np.uint64(parts) & np.uint64(0xFFFFFFFF)
+    return rows.view("uint8").reshape(len(rows), SEGMENT.itemsize).T.tobytes()
+
+
+def unpacked_rows(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "uint8").reshape(SEGMENT.itemsize, -1).T).view(SEGMENT)[:, 0]
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number that sorts as they do; zeros follow the end."""
     padded = np.append(data, np.zeros(8, "uint8")).astype("uint64")
@@ -40,9 +54,8 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     at = np.where(change != 0, np.arange(n), n - 1)
     following = np.minimum.accumulate(at[::-1])[::-1]  # the next place where the byte changes
     rising = np.flatnonzero(change[following] < 0)
-    words = np.append(words_at(data), np.zeros(depth + 8, "uint64"))
-    keys = [words[rising + shift] for shift in range(0, depth, 8)]
-    rising = rising[np.lexsort(keys[::-1])]
+    tops = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(depth, "uint8")), depth)
+    rising = rising[np.argsort(tops[rising].view(f"S{depth}")[:, 0])]
     borders = np.searchsorted(data[rising], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([n - 1]))
@@ -152,7 +165,7 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int) -> DataFrame:
     parts = max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
 
         def packed(held: list[tuple[int, bytes, int]]) -> pd.DataFrame:
             ids, texts, offsets = zip(*held, strict=True)
@@ -162,7 +175,7 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int) -> DataFrame:
             keys, first = np.unique(part[order], return_index=True)
             groups = np.split(order, first[1:]) if len(keys) else []
             return pd.DataFrame({
-                "part": keys, "segments": [packer.compress(found[g].tobytes()) for g in groups],
+                "part": keys, "segments": [packer.compress(packed_rows(found[g], parts)) for g in groups],
                 "data": [packer.compress(gather(data, at[g], found["size"][g]).tobytes()) for g in groups],
             })
 
@@ -186,7 +199,7 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int) -> DataFrame:
                 blobs.setdefault(part, []).append(tuple(blob))
         for held in blobs.values():
             unpack = zstandard.ZstdDecompressor().decompress
-            rows = np.frombuffer(b"".join(unpack(x) for x, _ in held), SEGMENT)
+            rows = np.concatenate([unpacked_rows(unpack(x)) for x, _ in held])
             yield repeated_spans(rows, np.frombuffer(b"".join(unpack(x) for _, x in held), "uint8"), span)
 
     dealt = docs.mapInPandas(deal, "part long, segments binary, data binary").repartition(parts, "part")
