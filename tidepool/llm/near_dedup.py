@@ -91,10 +91,11 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: list[int]) -> DataFrame
     return pairs.join(own, "a").join(other, "b").where(possible("left", "right")).select("a", "b")
 
 
-def _likely_across(members: DataFrame, classes: DataFrame, least: list[int], block: int = 64) -> DataFrame:
+def _likely_across(members: DataFrame, classes: DataFrame, least: list[int], closest: bool, block: int = 64) -> DataFrame:
     """Pairs (a, b) of a band in different components that may be similar enough.
 
     ``members`` has band, class_id and root. One side of such a pair lies outside the band's largest component.
+    With ``closest``, only the most similar pair of that side with each block of members is returned.
     """
     sizes = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.sum("n").alias("size"), F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1")
@@ -111,6 +112,8 @@ def _likely_across(members: DataFrame, classes: DataFrame, least: list[int], blo
                 apart = np.flatnonzero(roots != root)
                 table = _signatures(list(sketches))[apart]
                 near = others[apart[possible_pairs(np.broadcast_to(_signatures([sketch]), table.shape), table, least)]]
+                if closest and len(near):
+                    near = near[[(_signatures(list(sketches))[np.isin(others, near)] == _signatures([sketch])).sum(axis=1).argmax()]]
                 pairs.append(np.column_stack([np.maximum(near, own), np.minimum(near, own)]))
             yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
 
@@ -175,11 +178,14 @@ def near_duplicates(
     pairs = pairs.select(F.greatest("class_id", "other").alias("a"), F.least("class_id", "other").alias("b")).distinct()
     links = stored(_confirmed(stored(_likely(pairs, classes, least), "led"), texts, words, percent), "led-links")
     roots = components(links, f"{folder}/led-components")
-    members = stored(open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "band", "class_id", F.coalesce("root", "class_id").alias("root")), "members")
-    across = stored(_confirmed(stored(_likely_across(members, classes, least), "across"), texts, words, percent), "across-links")
-    if not across.isEmpty():
-        roots = components(links.unionByName(across), f"{folder}/components")
+    for name, closest in (("closest", True), ("across", False)):  # the first joins most components, which leaves the second few pairs
+        members = stored(open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+            "band", "class_id", F.coalesce("root", "class_id").alias("root")), f"{name}-members")
+        likely = stored(_likely_across(members, classes, least, closest), name)
+        found = stored(_confirmed(likely, texts, words, percent), f"{name}-links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = components(links, f"{folder}/{name}-components")
 
     own = classes.select("set_key", "class_id").join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_key", F.coalesce("root", "class_id").alias("root"))
