@@ -167,3 +167,11 @@ def test_numbering_splits_a_hot_leading_key(spark):
     rows = sorted(numbered.collect(), key=lambda r: r.n)
     assert [r.n for r in rows] == list(range(1, 9001))
     assert [(r.received_at, r.request_id) for r in rows] == sorted(hot + rest)
+
+
+def test_order_jobs_accept_empty_tables(spark, scratch):
+    for name in ("order_requests", "order_log", "order_executions"):
+        spark.read.parquet(f"{SF}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert sorted(map(tuple, jobs.fan_out(spark, scratch).collect())) == [("fills", 0), ("order_log", 0)]
+    for job in (jobs.write_balanced, jobs.order_processing_pooled, jobs.upsert_order_log, jobs.merge_executions):
+        assert job(spark, scratch).collect() == []

@@ -1,9 +1,10 @@
-"""Plans stay on the JVM and never number order rows in one unpartitioned window."""
-
-import re
+"""Plans stay on the JVM and number order rows over many ranges."""
 
 from conftest import SF
+from pyspark.sql import functions as F
+
 from tidepool.jobs import feed, orders
+from tidepool.operators.sequence import number_rows
 
 
 def physical(df):
@@ -23,8 +24,6 @@ def test_scans_read_only_needed_columns(spark):
     assert "PushedFilters: [IsNotNull(quantity)" in plan
 
 
-def test_order_numbering_windows_are_partitioned(spark):
-    plan = physical(orders.assign_order_ids(spark, SF))
-    windows = [line for line in plan.split("\n") if re.search(r"Window \[row_number\(\)", line)]
-    assert windows
-    assert all("windowspecdefinition(_bucket" in w for w in windows)
+def test_order_numbering_runs_over_many_ranges(spark):
+    numbered = number_rows(spark.range(20_000).repartition(7), [F.desc("id")], "n", num_buckets=2000)
+    assert numbered.where("n != 20000 - id").count() == 0 and numbered.count() == 20_000

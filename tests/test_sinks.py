@@ -18,9 +18,9 @@ def test_merge_by_key_replaces_inserts_and_repeats(spark, scratch):
     stored = spark.createDataFrame([(1, "a"), (2, "b"), (250_000, "z")], "k long, v string")
     write_keyed(stored, f"{scratch}/t", "k")
     new = spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string")
-    merge_by_key(new, f"{scratch}/t", "k", f"{scratch}/s1")
+    merge_by_key(new, f"{scratch}/t", new.schema, "k", f"{scratch}/s1")
     once = spark_bag(spark.read.parquet(f"{scratch}/t").select("k", "v"))
-    merge_by_key(new, f"{scratch}/t", "k", f"{scratch}/s2")
+    merge_by_key(new, f"{scratch}/t", new.schema, "k", f"{scratch}/s2")
     twice = spark_bag(spark.read.parquet(f"{scratch}/t").select("k", "v"))
     assert once == twice == sorted([(1, "a"), (2, "B"), (3, "c"), (250_000, "z")], key=repr)
 

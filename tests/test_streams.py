@@ -109,3 +109,12 @@ def test_running_totals_restart_counts_each_fill_once(spark, scratch):
     expected_qty = order_jobs.traded_quantity(spark, SF).collect()[0].traded_quantity
     assert (final.fills, final.traded_quantity) == (expected_fills, expected_qty)
     assert totals.select("batch_id").distinct().count() == 3
+
+
+def test_a_damaged_ledger_stops_the_numbering(spark, scratch):
+    assert live_orders.ids_before(spark, f"{scratch}/none", 3) == 0
+    os.makedirs(f"{scratch}/ledger")
+    with open(f"{scratch}/ledger/part-0.parquet", "w") as file:
+        file.write("made-up damaged file")
+    with pytest.raises(Exception):
+        live_orders.ids_before(spark, f"{scratch}/ledger", 3)

@@ -12,7 +12,7 @@ from tidepool.plans.trending import run_trending
 from tidepool.session import run_folder
 from tidepool.sources.chunks import frame_records as frame
 from tidepool.sources.post_schema import post_schema
-from tidepool.sources.tables import read_table, spread_small_input
+from tidepool.sources.tables import read_table
 
 PARSED_COLUMNS = (
     "line_id", "id", "id_str", "created_at", "text", "source", "lang", "truncated", "retweet_count",
@@ -21,7 +21,7 @@ PARSED_COLUMNS = (
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_input(read_table(spark, root, "tweet_lines"))
+    return read_table(spark, root, "tweet_lines")
 
 
 def judged(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def late_posts(spark: SparkSession, root: str, min_lag_seconds: int = 3600) -> D
     """Valid posts whose line landed at least ``min_lag_seconds`` after the post was created, with the lag."""
     j = judged(spark, root)
     p = rec.valid_posts(j, ("line_id", "received_at"))
-    created = F.try_to_timestamp(F.substring("created_at", 5, 100), F.lit(_CREATED_AT_FORMAT))
+    created = F.try_to_timestamp(F.expr("substring(created_at, 5)"), F.lit(_CREATED_AT_FORMAT))
     lag = F.col("received_at").cast("long") - F.col("created").cast("long")
     return (
         p.select("line_id", "received_at", created.alias("created"))

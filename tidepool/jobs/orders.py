@@ -170,8 +170,8 @@ def upsert_order_log(spark: SparkSession, root: str) -> DataFrame:
     run = run_order_batch(requests(spark, root), f"{folder}/run", next_order_id(log))
     new_rows = run.batch(spark, "order_log")
     for attempt in range(2):
-        merge_by_key(new_rows, f"{folder}/order_log", "order_id", f"{folder}/staging-{attempt}")
-    return spark.read.parquet(f"{folder}/order_log").select(*ops.ORDER_LOG_COLUMNS)
+        merge_by_key(new_rows, f"{folder}/order_log", log.schema, "order_id", f"{folder}/staging-{attempt}")
+    return spark.read.schema(log.schema).parquet(f"{folder}/order_log").select(*ops.ORDER_LOG_COLUMNS)
 
 
 def merge_executions(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +183,8 @@ def merge_executions(spark: SparkSession, root: str) -> DataFrame:
     run = run_order_batch(requests(spark, root), f"{folder}/run", next_order_id(order_log(spark, root)), execution_base=base)
     new_rows = run.batch(spark, "executions")
     for attempt in range(2):
-        merge_by_key(new_rows, f"{folder}/executions", "execution_id", f"{folder}/staging-{attempt}")
-    return spark.read.parquet(f"{folder}/executions").select("execution_id", "order_id", "execution_date", "quantity")
+        merge_by_key(new_rows, f"{folder}/executions", stored_rows.schema, "execution_id", f"{folder}/staging-{attempt}")
+    return spark.read.schema(stored_rows.schema).parquet(f"{folder}/executions").select("execution_id", "order_id", "execution_date", "quantity")
 
 
 # Integer snippets.

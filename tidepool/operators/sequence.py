@@ -1,11 +1,9 @@
 """Ordered numbering and running totals without funnelling rows through one task.
 
-``number_rows`` gives gapless numbers 1, 2, 3, ... in a total order. The order key is cut into
-buckets at cut points taken from a seeded sample of bounded size (computed once), so each bucket
-holds a similar share of rows whatever the key skew. A row's bucket is a pure function of its
-key, so every use of it (counting, numbering, a recomputation after a lost executor) agrees.
-Bucket sizes are prefix-summed over the small bucket table, broadcast (its size is fixed by the
-bucket count), and each row adds its ``row_number`` inside its bucket.
+``number_rows`` gives gapless numbers 1, 2, 3, ... in a total order. Rows are exchanged once into ranges of the
+whole order key, sorted there, and stored with their range and place in it, so counting and numbering see
+the same rows even after a lost executor. Range sizes are prefix-summed over a table of one row per
+range, and each row adds its place.
 
 ``running_total`` gives an exclusive running sum within a key over integer positions: positions
 are cut into blocks, each block is summed on its own, block offsets are prefix-summed over the
@@ -18,55 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket_of(key: Column, cuts: list[Column]) -> Column:
-    """Index of the bucket holding ``key``: the number of cut points <= key, by binary search."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < cuts[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(cuts))
-
-
-def _sort_key(row) -> tuple:
-    """Python ordering of a sampled key that matches Spark's ascending, nulls-first order."""
-    return tuple((v is not None, v) for v in row)
-
-
-def _cut_points(df: DataFrame, order: list[Column], n: int, sample_per_bucket: int, seed: int) -> list[Column]:
-    """Up to ``n - 1`` cut points on the whole order key, from a seeded sample of bounded size.
-
-    Cutting the whole key (not only its leading column) splits a hot leading value, such as one
-    timestamp shared by a third of the rows, across buckets like any other range.
-    """
-    keys = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
-    total = keys.count()
-    if total == 0 or n <= 1:
-        return []
-    fraction = min(1.0, n * sample_per_bucket / total)
-    sample = sorted((tuple(r) for r in keys.sample(False, fraction, seed).collect()), key=_sort_key)
-    if not sample:
-        return []
-    types = [f.dataType for f in keys.schema.fields]
-    picked = []
-    for i in range(1, n):
-        cut = sample[min(len(sample) - 1, i * len(sample) // n)]
-        if not picked or _sort_key(cut) > _sort_key(picked[-1]):
-            picked.append(cut)
-    return [F.struct(*[F.lit(v).cast(t).alias(f"_k{j}") for j, (v, t) in enumerate(zip(cut, types))]) for cut in picked]
+from tidepool.session import run_folder
 
 
 def number_rows(
-    df: DataFrame,
-    order: list[Column],
-    out_col: str = "row_no",
-    start: int | Column = 1,
-    num_buckets: int | None = None,
-    sample_per_bucket: int = 64,
-    seed: int = 17,
+    df: DataFrame, order: list[Column], out_col: str = "row_no", start: int | Column = 1, num_buckets: int | None = None
 ) -> DataFrame:
     """Add ``out_col``: ``start``, ``start + 1``, ... in ``order``, with no gap, whatever the input partitioning.
 
@@ -74,19 +28,19 @@ def number_rows(
     should be unique or ties should be interchangeable copies.
     """
     spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _cut_points(df, order, n, sample_per_bucket, seed)
-    key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
-    bucketed = df.withColumn("_bucket", _bucket_of(key, cuts) if cuts else F.lit(0))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    ranges = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
+    place = F.monotonically_increasing_id()  # the partition, then 33 bits for the row in it
+    placed = ranges.sortWithinPartitions(*order).withColumn("_place", place)
+    folder = run_folder(spark, "numbered")
+    placed.write.parquet(folder)
+    stored = spark.read.schema(placed.schema).parquet(folder).withColumn("_range", F.shiftright("_place", 33))
+    sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = bucketed.withColumn("_rn", within).join(F.broadcast(offsets), "_bucket")
-    return numbered.withColumn(out_col, (start_col + F.col("_offset") + F.col("_rn") - 1).cast("long")).drop(
-        "_bucket", "_rn", "_offset"
-    )
+    row = F.col("_place").bitwiseAND((1 << 33) - 1)
+    numbered = stored.join(F.broadcast(offsets), "_range").withColumn(out_col, (start_col + F.col("_offset") + row).cast("long"))
+    return numbered.drop("_place", "_range", "_offset")
 
 
 def running_total(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
@@ -32,7 +33,8 @@ def writer_of(keys: list[Column], writers: int) -> Column:
 
 
 def write_pooled(df: DataFrame, table: str, keys: list[Column], writers: int = 5) -> None:
-    df.withColumn("writer", writer_of(keys, writers)).write.mode("overwrite").partitionBy("writer").parquet(table)
+    """Store ``df`` through at most ``writers`` tasks; column writer says which one got a row."""
+    df.withColumn("writer", writer_of(keys, writers)).repartition(writers, "writer").write.mode("overwrite").parquet(table)
 
 
 def write_jdbc_pooled(df: DataFrame, url: str, table: str, writers: int = 5, properties: dict | None = None) -> None:
@@ -46,26 +48,28 @@ def key_block(key: Column, block_size: int) -> Column:
 
 def write_keyed(df: DataFrame, table: str, key: str, block_size: int = 100_000) -> None:
     """Write a table partitioned into key blocks, ready for ``merge_by_key``."""
-    df.withColumn("key_block", key_block(F.col(key), block_size)).write.mode("overwrite").partitionBy(
-        "key_block"
-    ).parquet(table)
+    blocks = df.withColumn("key_block", key_block(F.col(key), block_size)).repartition("key_block")
+    blocks.write.mode("overwrite").partitionBy("key_block").parquet(table)
 
 
-def merge_by_key(new_rows: DataFrame, table: str, key: str, staging: str, block_size: int = 100_000) -> None:
+def merge_by_key(new_rows: DataFrame, table: str, schema: StructType, key: str, staging: str, block_size: int = 100_000) -> None:
     """Upsert ``new_rows`` into ``table`` by ``key``: a new row replaces a stored one, others are inserted.
 
+    ``schema`` holds the table's columns without key_block, so that a table without rows can be read too.
+
     The merged content of the touched blocks is first written to ``staging`` (a table cannot be
     overwritten while it is being read), then swapped in with dynamic partition overwrite.
     Merging the same rows again rewrites the same blocks with the same content.
     """
     spark = new_rows.sparkSession
     incoming = new_rows.withColumn("key_block", key_block(F.col(key), block_size))
-    stored = spark.read.parquet(table)
+    stored_schema = StructType([*schema, StructField("key_block", LongType())])
+    stored = spark.read.schema(stored_schema).parquet(table)
     touched = incoming.select("key_block").distinct()
     kept = stored.join(touched, "key_block", "left_semi").join(incoming.select(key), key, "left_anti")
     merged = kept.unionByName(incoming.select(*stored.columns))
-    merged.write.mode("overwrite").partitionBy("key_block").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    merged.repartition("key_block").write.mode("overwrite").partitionBy("key_block").parquet(staging)
+    spark.read.schema(stored_schema).parquet(staging).repartition("key_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "key_block"
     ).parquet(table)
 

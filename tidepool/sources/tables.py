@@ -103,16 +103,3 @@ def read_table_stream(
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
-
-    A large table already arrives in thousands of splits and passes unchanged; a small one (say
-    a single Parquet row group) would otherwise run its per-record work in one task.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df

@@ -20,6 +20,7 @@ from tidepool.functions.text import TRACK_KEYWORDS
 from tidepool.operators.records import judge_records, rejected_records, valid_posts
 from tidepool.operators.words import exploded_hashtags, exploded_words, keep_matching, leaderboard, top_counts, unit_counts
 from tidepool.sinks.tables import write_batch
+from tidepool.session import read_if_written
 
 
 def running_unit_counts(lines: DataFrame, unit: str = "word", keywords: tuple[str, ...] = TRACK_KEYWORDS) -> DataFrame:
@@ -35,9 +36,8 @@ def latest_per_unit(log: DataFrame, unit: str) -> DataFrame:
 
 
 def _previous_board(spark, boards: str, batch_id: int, unit: str) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(boards)
-    except Exception:
+    stored = read_if_written(spark, boards)
+    if stored is None:
         return None
     earlier = stored.where(F.col("batch_id") < batch_id)
     last = earlier.agg(F.max("batch_id")).collect()[0][0]

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.plans.exchange import run_clock, run_order_batch
+from tidepool.session import read_if_written
 
 
 def ids_before(spark: SparkSession, ledger: str, batch_id: int) -> int:
     """Valid orders numbered by batches before ``batch_id``."""
-    try:
-        entries = spark.read.parquet(ledger)
-    except Exception:
+    entries = read_if_written(spark, ledger)
+    if entries is None:
         return 0
     total = entries.where(F.col("batch_id") < batch_id).agg(F.sum("numbered")).collect()[0][0]
     return int(total or 0)
