@@ -5,15 +5,17 @@ hashes of a band are candidates. A candidate pair's signatures are compared a ba
 once the posterior chance that the pair reaches the threshold falls below the chosen miss probability, the
 pair is dropped. Survivors are verified on their full shingle sets.
 
-Groups of copies can be huge, so the members of a band are first compared with a few leaders only. Members
-that still lie in another component than most of their band are then compared with all of it, a block of members
-at a time. That finds every link that joins components without listing the pairs inside one.
+Groups of copies can be huge, so the members of a band are first compared with a few leaders only: the one that meets
+most others in its bands, which tends to be the text they were copied from, and some at random. Members that still lie
+in another component than most of their band are then compared with all of it, a block of members at a time. That finds
+every link that joins components without listing the pairs inside one.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -66,12 +68,12 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(sketch, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
-def possible_pairs(one: np.ndarray, other: np.ndarray, least: list[int]) -> np.ndarray:
-    """Which rows of two signature tables leave the threshold behind ``least`` possible, a batch of hashes at a time."""
-    open_, matches = np.arange(len(one)), np.zeros(len(one), "int64")
-    for i, fewest in enumerate(least):
-        part = slice(i * BATCH, (i + 1) * BATCH)
-        matches[open_] += (one[open_, part] == other[open_, part]).sum(axis=1)
+def possible_pairs(one: np.ndarray, other: np.ndarray, i: np.ndarray, j: np.ndarray, least: list[int]) -> np.ndarray:
+    """Which pairs of rows ``one[i], other[j]`` leave the threshold behind ``least`` possible, a batch of hashes at a time."""
+    open_, matches = np.arange(len(i)), np.zeros(len(i), "int64")
+    for step, fewest in enumerate(least):
+        part = slice(step * BATCH, (step + 1) * BATCH)
+        matches[open_] += (one[i[open_], part] == other[j[open_], part]).sum(axis=1)
         open_ = open_[matches[open_] >= fewest]
     return open_
 
@@ -84,41 +86,73 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: list[int]) -> DataFrame
     """Those of ``pairs`` (a, b) that may be similar enough."""
     @F.pandas_udf("boolean")
     def possible(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(np.isin(np.arange(len(left)), possible_pairs(_signatures(left), _signatures(right), least)))
+        rows = np.arange(len(left))
+        return pd.Series(np.isin(rows, possible_pairs(_signatures(left), _signatures(right), rows, rows, least)))
 
     own = classes.select(F.col("class_id").alias("a"), F.col("signature").alias("left"))
     other = classes.select(F.col("class_id").alias("b"), F.col("signature").alias("right"))
     return pairs.join(own, "a").join(other, "b").where(possible("left", "right")).select("a", "b")
 
 
-def _likely_across(members: DataFrame, classes: DataFrame, least: list[int], closest: bool, block: int = 64) -> DataFrame:
-    """Pairs (a, b) of a band in different components that may be similar enough.
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share ``percent`` percent of their union."""
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(other) - both)
 
-    ``members`` has band, class_id and root. One side of such a pair lies outside the band's largest component.
-    With ``closest``, only the most similar pair of that side with each block of members is returned.
+
+def _links_across(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, least: list[int], words: int, percent: int,
+    block: int = 128, block_bytes: int = 2 << 20,
+) -> DataFrame:
+    """Links (a, b) that join the components of a band, without those that others make needless.
+
+    ``members`` has band, place (the band's place in a signature), class_id and root. One side of such a link lies outside the
+    band's largest component, so those members are compared with all, a block of each at a time. Each block verifies its
+    likeliest pairs first and skips pairs that it has joined already. A pair is compared in the first band it shares only.
     """
-    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    rows = members.join(sizes.drop("roots"), "band").join(classes.select("class_id", "signature"), "class_id")
-    place = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("size") / block))
-    blocks = rows.groupBy("band", place.alias("block")).agg(F.collect_list(F.struct("class_id", "root", "signature")).alias("m")).select(
-        "band", F.col("m.class_id").alias("others"), F.col("m.root").alias("other_roots"), F.col("m.signature").alias("signatures"))
-    strays = rows.where("root != main").select("band", "class_id", "root", "signature")
+    sized = members.join(texts.select("class_id", F.octet_length("text").alias("bytes")), "class_id")
+    roots = sized.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    blocks = F.ceil(F.greatest(F.sum("n") / block, F.sum("bytes") / block_bytes)).alias("blocks")
+    sizes = roots.groupBy("band").agg(blocks, F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1")
+    rows = members.join(sizes.drop("roots"), "band").join(classes.select("class_id", "signature"), "class_id").join(texts, "class_id")
+    names = ("class_id", "root", "signature", "text")
+    held = F.collect_list(F.struct(*names)).alias("rows")
+    parts = ["band", "place", "main", "blocks", F.pmod(F.xxhash64("class_id"), "blocks").alias("block")]
+    every = rows.groupBy(*parts).agg(held).select("band", "block", "place", "main", *(F.col(f"rows.{c}").alias(c) for c in names))
+    strays = rows.where("root != main").groupBy(*parts).agg(held).select(
+        "band", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), *(F.col(f"rows.{c}").alias(f"own_{c}") for c in names))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: small blocks take long, so they stay apart
+    strays, every = (side.repartition(tasks, "band", "block") for side in (strays, every))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = lru_cache(1000)(lambda text: shingle_set(text, words))
         for batch in batches:
-            pairs = [np.zeros((0, 2), "int64")]
-            for own, root, sketch, others, roots, sketches in batch.itertuples(index=False):
-                apart = np.flatnonzero(roots != root)
-                table = _signatures(list(sketches))[apart]
-                near = others[apart[possible_pairs(np.broadcast_to(_signatures([sketch]), table.shape), table, least)]]
-                if closest and len(near):
-                    near = near[[(_signatures(list(sketches))[np.isin(others, near)] == _signatures([sketch])).sum(axis=1).argmax()]]
-                pairs.append(np.column_stack([np.maximum(near, own), np.minimum(near, own)]))
-            yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
-
-    joined = strays.join(blocks, "band").select("class_id", "root", "signature", "others", "other_roots", "signatures")
-    return joined.mapInPandas(compare, "a long, b long").distinct()
+            links = []
+            for row in batch.itertuples(index=False):
+                own, other = _signatures(list(row.own_signature)), _signatures(list(row.signature))
+                apart = row.own_root[:, None] != row.root
+                once = (row.root == row.main) | (row.own_class_id[:, None] > row.class_id)
+                i, j = np.nonzero(apart & once)
+                kept = possible_pairs(own, other, i, j, least)
+                equal = own[i[kept]] == other[j[kept]]
+                here = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == row.place
+                kept, matches = kept[here], equal[here].sum(axis=1)
+                joined: dict[int, int] = {}
+
+                def top(root: int, joined: dict[int, int] = joined) -> int:
+                    while root in joined:
+                        root = joined[root]
+                    return root
+
+                for at in kept[np.argsort(-matches, kind="stable")].tolist():
+                    a, b = i[at], j[at]
+                    roots = top(int(row.own_root[a])), top(int(row.root[b]))
+                    if roots[0] != roots[1] and similar(shingles(row.own_text[a]), shingles(row.text[b]), percent):
+                        joined[roots[0]] = roots[1]
+                        links.append((row.own_class_id[a], row.class_id[b]))
+            yield pd.DataFrame(np.array(links, "int64").reshape(-1, 2), columns=["a", "b"])
+
+    return strays.join(every, ["band", "block"]).drop("band", "block").mapInPandas(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -130,9 +164,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
             for b, text, other_text in zip(batch["b"], batch["text"], batch["other_text"], strict=True):
                 if b != last:
                     last, other = b, shingle_set(other_text, words)
-                own = shingle_set(text, words)
-                both = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(own) + len(other) - both))
+                keep.append(similar(shingle_set(text, words), other, percent))
             yield batch.loc[keep, ["a", "b"]]
 
     own = texts.select(F.col("class_id").alias("a"), "text")
@@ -163,29 +195,29 @@ def near_duplicates(
     classes = stored(sketches.where("n_shingles > 0").groupBy("set_key").agg(first).select(
         "set_key", F.col("first.doc_id").alias("class_id"), F.col("first.signature").alias("signature")), "classes")
 
-    band = F.explode(F.array(*(
-        F.xxhash64(F.substring("signature", 1 + 2 * ROWS * i, 2 * ROWS), F.lit(i)) for i in range(BANDS)))).alias("band")
+    band = F.posexplode(F.array(*(
+        F.xxhash64(F.substring("signature", 1 + 2 * ROWS * i, 2 * ROWS), F.lit(i)) for i in range(BANDS)))).alias("place", "band")
     members = classes.select("class_id", band)
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    open_ = stored(members.join(shared, "band"), "bands")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(members.join(shared, "band"), "bands")
+    open_ = met.drop("n")
     candidates = open_.select("class_id").distinct()
     texts = stored(rows.withColumnRenamed("doc_id", "class_id").join(candidates, "class_id", "semi").dropDuplicates(["class_id"]), "texts")
 
     least = least_matches(percent / 100, miss)
-    order = [F.min(F.struct(F.xxhash64("class_id", F.lit(i)), "class_id"))["class_id"] for i in range(leaders)]
-    led = open_.join(open_.groupBy("band").agg(F.array(*order).alias("leaders")), "band")
+    central = F.max(F.struct("met", "class_id"))["class_id"]
+    order = [F.min(F.struct(F.xxhash64("class_id", F.lit(i)), "class_id"))["class_id"] for i in range(1, leaders)]
+    ranked = met.join(met.groupBy("class_id").agg(F.sum("n").alias("met")), "class_id")
+    led = open_.join(ranked.groupBy("band").agg(F.array(central, *order).alias("leaders")), "band")
     pairs = led.select("class_id", F.explode("leaders").alias("other")).where("class_id != other")
     pairs = pairs.select(F.greatest("class_id", "other").alias("a"), F.least("class_id", "other").alias("b")).distinct()
     links = stored(_confirmed(stored(_likely(pairs, classes, least), "led"), texts, words, percent), "led-links")
     roots = components(links, f"{folder}/led-components")
-    for name, closest in (("closest", True), ("across", False)):  # the first joins most components, which leaves the second few pairs
-        members = stored(open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-            "band", "class_id", F.coalesce("root", "class_id").alias("root")), f"{name}-members")
-        likely = stored(_likely_across(members, classes, least, closest), name)
-        found = stored(_confirmed(likely, texts, words, percent), f"{name}-links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            roots = components(links, f"{folder}/{name}-components")
+    members = stored(open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "band", "place", "class_id", F.coalesce("root", "class_id").alias("root")), "members")
+    found = stored(_links_across(members, classes, texts, least, words, percent), "links")
+    if not found.isEmpty():
+        roots = components(links.unionByName(found), f"{folder}/components")
 
     own = classes.select("set_key", "class_id").join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_key", F.coalesce("root", "class_id").alias("root"))
