@@ -15,14 +15,14 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     """
     spark = links.sparkSession
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    before, step = None, 0
+    step = 0
     while True:
         edges.write.parquet(f"{folder}/{step}")
         edges = spark.read.schema("a long, b long").parquet(f"{folder}/{step}")
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == before or not state[0]:
+        ends = edges.selectExpr("stack(2, a, 1, b, 0) AS (node, up)").groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+        if not ends.where("up > 0 AND n > 1").count():  # every node has one link to a root, or is a root
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before, step = state, step + 1
+        step += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))

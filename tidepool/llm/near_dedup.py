@@ -104,7 +104,7 @@ def _links_across(
     members: DataFrame, classes: DataFrame, texts: DataFrame, least: list[int], words: int, percent: int,
     block: int = 128, block_bytes: int = 2 << 20,
 ) -> DataFrame:
-    """Links (a, b) that join the components of a band, without those that others make needless.
+    """Pairs (a, b) of roots whose components a link joins in some band, without those that others make needless.
 
     ``members`` has band, place (the band's place in a signature), class_id and root. One side of such a link lies outside the
     band's largest component, so those members are compared with all, a block of each at a time. Each block verifies its
@@ -149,7 +149,7 @@ def _links_across(
                     roots = top(int(row.own_root[a])), top(int(row.root[b]))
                     if roots[0] != roots[1] and similar(shingles(row.own_text[a]), shingles(row.text[b]), percent):
                         joined[roots[0]] = roots[1]
-                        links.append((row.own_class_id[a], row.class_id[b]))
+                        links.append((row.own_root[a], row.root[b]))
             yield pd.DataFrame(np.array(links, "int64").reshape(-1, 2), columns=["a", "b"])
 
     return strays.join(every, ["band", "block"]).drop("band", "block").mapInPandas(compare, "a long, b long")
@@ -215,12 +215,12 @@ def near_duplicates(
     roots = components(links, f"{folder}/led-components")
     members = stored(open_.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "band", "place", "class_id", F.coalesce("root", "class_id").alias("root")), "members")
-    found = stored(_links_across(members, classes, texts, least, words, percent), "links")
-    if not found.isEmpty():
-        roots = components(links.unionByName(found), f"{folder}/components")
+    across = stored(_links_across(members, classes, texts, least, words, percent), "links")
+    joined = components(across, f"{folder}/components").toDF("root", "smallest")
 
     own = classes.select("set_key", "class_id").join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_key", F.coalesce("root", "class_id").alias("root"))
+    own = own.join(joined, "root", "left").select("set_key", F.coalesce("smallest", "root").alias("root"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(own, "set_key", "left")
     component = F.coalesce("root", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
