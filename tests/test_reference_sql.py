@@ -66,6 +66,9 @@ CASES = [
     (orders.traded_quantity_deduplicated, orders_sql.TRADED_QUANTITY_DEDUPLICATED_SQL),
     (streams.running_traded_quantity, orders_sql.RUNNING_TRADED_QUANTITY_SQL),
     (feed.trending_words_by_hour, feed_sql.TRENDING_WORDS_BY_HOUR_SQL),
+    (feed.rising_words, feed_sql.RISING_WORDS_SQL),
+    (orders.symbol_price_bars, orders_sql.SYMBOL_PRICE_BARS_SQL),
+    (orders.resubmitted_orders, orders_sql.RESUBMITTED_ORDERS_SQL),
     (feed.account_share, feed_sql.ACCOUNT_SHARE_SQL),
 ]
 

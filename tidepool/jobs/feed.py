@@ -10,6 +10,7 @@ from tidepool.operators import records as rec
 from tidepool.operators import sketches, words
 from tidepool.plans.trending import run_trending
 from tidepool.session import run_folder
+from tidepool.sinks.tables import write_split
 from tidepool.sources.chunks import frame_records as frame
 from tidepool.sources.post_schema import post_schema
 from tidepool.sources.tables import read_table
@@ -34,8 +35,13 @@ def posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine rows (line_id, reason, raw) of the lines that are not valid posts; blanks are skipped."""
-    return rec.rejected_records(judged(spark, root))
+    """Quarantine rows (line_id, reason, raw) of the lines that are not valid posts; blanks are skipped.
+
+    All other lines are stored by status (``valid``, ``malformed``, ``missing_fields``), so valid posts pass on
+    from the same table that holds the quarantine.
+    """
+    found = judged(spark, root).where(F.col("status") != rec.BLANK).select("line_id", "raw", "status")
+    return rec.rejected_records(write_split(found, f"{run_folder(spark, 'judged-lines')}/lines", "status"))
 
 
 def parse_tweets(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +201,21 @@ def trending_words_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return words.top_counts_by(counts, "hour", 15)
 
 
+def rising_words(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    """Per UTC day, the ``n`` words whose share of the keyword-matched posts' words grew most since the day before.
+
+    Each line is parsed once and stored by status; rejected lines stay there as the quarantine.
+    """
+    text = F.when(F.col("status") == rec.VALID, F.try_variant_get("post", "$.text", "string")).alias("text")
+    raw = F.when(F.col("status") != rec.VALID, F.col("raw")).alias("raw")
+    found = judged(spark, root).where(F.col("status") != rec.BLANK).select("line_id", "received_at", "status", text, raw)
+    lines_by_status = write_split(found, f"{run_folder(spark, 'rising-words')}/lines", "status")
+    day = F.window("received_at", "1 day")["start"].cast("date").alias("day")
+    matched = words.keep_matching(lines_by_status.where(F.col("status") == rec.VALID)).select(day, "text")
+    counts = words.exploded_words(matched, ("day",)).groupBy("day", "word").agg(F.count("*").alias("count"))
+    return words.rising_counts(counts, n)
+
+
 # Post creation time as written in the feed, e.g. "Mon Oct 05 00:07:04 +0000 2026" (weekday dropped).
 _CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 

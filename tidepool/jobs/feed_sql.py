@@ -187,3 +187,20 @@ FROM (
   FROM posts p LEFT JOIN (SELECT line_id, count(*) AS n FROM words GROUP BY line_id) w USING (line_id)
   GROUP BY 1
 ) u""")
+
+RISING_WORDS_SQL = """
+WITH """ + JUDGED_LINES.strip() + """,
+daily AS (
+  SELECT CAST(l.received_at AS DATE) AS day, w.word, count(*) AS n
+  FROM words w JOIN matched m USING (line_id) JOIN tweet_lines l USING (line_id) WHERE len(m.keywords) > 0 GROUP BY ALL
+),
+totals AS (SELECT day, sum(n) AS total FROM daily GROUP BY day),
+rises AS (
+  SELECT d.day, d.word, d.n AS count, coalesce(p.n, 0) AS previous_count, t.total, b.total AS previous_total,
+         d.n * b.total - coalesce(p.n, 0) * t.total AS gain
+  FROM daily d JOIN totals t ON t.day = d.day JOIN totals b ON b.day = d.day - 1
+  LEFT JOIN daily p ON p.day = d.day - 1 AND p.word = d.word
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY gain DESC, word) AS INTEGER) AS rank, word, count, previous_count,
+       CAST(gain AS DOUBLE) / (CAST(total AS DOUBLE) * previous_total) AS rise
+FROM rises WHERE gain > 0 QUALIFY rank <= 15"""

@@ -12,7 +12,7 @@ from tidepool.operators import orders as ops
 from tidepool.operators import stored
 from tidepool.plans.exchange import next_order_id, run_clock, run_order_batch
 from tidepool.session import run_folder
-from tidepool.sinks.tables import merge_by_key, write_batch, write_keyed
+from tidepool.sinks.tables import merge_by_key, write_batch, write_keyed, write_split
 from tidepool.sources.tables import read_table
 
 
@@ -36,7 +36,13 @@ def numbered(spark: SparkSession, root: str) -> DataFrame:
 # Row-level steps of the order job.
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
-    return ops.rejected_requests(ops.with_reject_reason(requests(spark, root)))
+    """Rejected requests with their reason, from the quarantine (``accepted=false``) stored beside the valid ones."""
+    checked = ops.with_reject_reason(requests(spark, root)).withColumn("accepted", F.col("reason").isNull())
+    return ops.rejected_requests(write_split(checked, f"{run_folder(spark, 'requests')}/requests", "accepted").where("NOT accepted"))
+
+
+def resubmitted_orders(spark: SparkSession, root: str) -> DataFrame:
+    return ops.resubmitted_orders(requests(spark, root))
 
 
 def order_type_name(spark: SparkSession, root: str) -> DataFrame:
@@ -227,6 +233,10 @@ def traded_quantity_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return stored.traded_quantity_by_symbol(order_log(spark, root), executions(spark, root))
 
 
+def symbol_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    return stored.symbol_price_bars(order_log(spark, root), executions(spark, root))
+
+
 def order_totals_by_user(spark: SparkSession, root: str) -> DataFrame:
     return stored.order_totals_by_user(order_log(spark, root), executions(spark, root))
 

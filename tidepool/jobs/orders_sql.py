@@ -163,3 +163,21 @@ SELECT 'status', CAST(NULL AS BIGINT), CAST(NULL AS FLOAT), text FROM status_mes
 READ_ORDER_REQUESTS_SQL = """
 SELECT request_id, received_at, execution_date, order_type, execution_price, symbol, user_id, quantity
 FROM order_requests"""
+
+SYMBOL_PRICE_BARS_SQL = "WITH " + _ORIGINALS.strip() + """
+SELECT symbol, date_trunc('hour', d.execution_date) AS bar_start,
+       first(execution_price ORDER BY d.execution_date, execution_id) AS open, max(execution_price) AS high, min(execution_price) AS low,
+       last(execution_price ORDER BY d.execution_date, execution_id) AS close, count(*) AS trades, CAST(sum(d.quantity) AS BIGINT) AS volume,
+       CAST(sum(execution_price * d.quantity) AS DOUBLE) / sum(d.quantity) AS vwap
+FROM dedup d JOIN order_log l USING (order_id)
+WHERE d.quantity > 0 AND d.execution_date IS NOT NULL AND execution_price IS NOT NULL AND symbol IS NOT NULL
+GROUP BY ALL"""
+
+RESUBMITTED_ORDERS_SQL = """
+WITH once AS (SELECT DISTINCT ON (request_id) * FROM order_requests),
+tagged AS (
+  SELECT *, first_value(request_id) OVER w AS original_request_id, first_value(received_at) OVER w AS original_at FROM once
+  WINDOW w AS (PARTITION BY execution_date, order_type, execution_price, symbol, user_id, quantity ORDER BY received_at, request_id)
+)
+SELECT request_id, original_request_id, user_id, epoch_ms(received_at) - epoch_ms(original_at) AS delay_ms
+FROM tagged WHERE request_id != original_request_id"""

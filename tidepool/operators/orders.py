@@ -37,6 +37,26 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
 
 
+#: What makes two requests the same order.
+ORDER_IDENTITY = ("execution_date", "order_type", "execution_price", "symbol", "user_id", "quantity")
+
+
+def resubmitted_orders(requests: DataFrame) -> DataFrame:
+    """Requests that repeat an earlier one under a new request_id, with the first one and the delay since it.
+
+    Rows with the same request_id are redeliveries and count once. Only orders sent more than once are joined back.
+    """
+    once = requests.dropDuplicates(["request_id"])
+    first = F.min(F.struct("received_at", "request_id")).alias("first")
+    repeated = once.groupBy(*ORDER_IDENTITY).agg(first, F.count("*").alias("n")).where("n > 1").alias("o")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ORDER_IDENTITY]
+    later = once.alias("r").join(repeated, same).where("r.request_id != o.first.request_id")
+    return later.select(
+        "r.request_id", F.col("o.first.request_id").alias("original_request_id"), "r.user_id",
+        (F.unix_millis("r.received_at") - F.unix_millis("o.first.received_at")).alias("delay_ms"),
+    )
+
+
 def valid_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason")
 

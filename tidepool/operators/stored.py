@@ -132,3 +132,21 @@ def traded_quantity_deduplicated(executions: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("traded_quantity"),
         F.count(F.lit(1)).alias("fills"),
     )
+
+
+def symbol_price_bars(order_log: DataFrame, executions: DataFrame) -> DataFrame:
+    """Hourly bars (UTC) per symbol: open, high, low, close, trades, volume and volume-weighted price.
+
+    A trade is a fill with a time and a quantity above 0, made at the price of its logged order. Replayed copies don't
+    count, nor do fills of orders without a price or symbol.
+    """
+    fills = deduplicated_executions(executions.where("quantity > 0 AND execution_date IS NOT NULL"))
+    priced = order_log.where("execution_price IS NOT NULL AND symbol IS NOT NULL").select("order_id", "symbol", "execution_price")
+    trades = fills.join(priced, "order_id")
+    price, order = F.col("execution_price"), F.struct("execution_date", "execution_id")
+    value, volume = F.sum(price * F.col("quantity")), F.sum("quantity")
+    bars = trades.groupBy("symbol", F.window("execution_date", "1 hour").alias("bar")).agg(
+        F.min_by(price, order).alias("open"), F.max(price).alias("high"), F.min(price).alias("low"), F.max_by(price, order).alias("close"),
+        F.count("*").alias("trades"), volume.alias("volume"), (value.cast("double") / volume).alias("vwap"),
+    )
+    return bars.select("symbol", F.col("bar.start").alias("bar_start"), "open", "high", "low", "close", "trades", "volume", "vwap")

@@ -138,3 +138,21 @@ def leaderboard(top: DataFrame, unit_col: str = "word") -> DataFrame:
     ordered = F.array_sort(pairs)
     line = F.array_join(F.transform(ordered, lambda p: F.concat(p["label"], F.lit(":"), p["count"].cast("string"))), "  ")
     return top.agg(F.coalesce(line, F.lit("")).alias("leaderboard"))
+
+
+def rising_counts(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` words of each day whose share of the day's count grew most since the calendar day before.
+
+    ``counts`` has day, word, count. Days whose day before has no words give no rows. Shares of two days are compared as
+    whole numbers over the product of both totals, so equal rises tie exactly.
+    """
+    totals = counts.groupBy("day").agg(F.sum("count").alias("total"))
+    before = totals.select(F.date_add("day", 1).alias("day"), F.col("total").alias("previous_total"))
+    previous = counts.select(F.date_add("day", 1).alias("day"), "word", F.col("count").alias("previous_count"))
+    both = counts.join(totals.join(before, "day"), "day").join(previous, ["day", "word"], "left").fillna(0, ["previous_count"])
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in ("count", "previous_total", "previous_count", "total")}
+    gain = wide["count"] * wide["previous_total"] - wide["previous_count"] * wide["total"]
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), "word"))
+    ranked = both.withColumn("gain", gain).where("gain > 0").withColumn("rank", rank).where(F.col("rank") <= n)
+    rise = F.col("gain").cast("double") / (F.col("total").cast("double") * F.col("previous_total"))
+    return ranked.select("day", "rank", "word", "count", "previous_count", rise.alias("rise"))

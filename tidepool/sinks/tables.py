@@ -28,6 +28,12 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None) ->
     return reader.parquet(table)
 
 
+def write_split(df: DataFrame, table: str, by: str) -> DataFrame:
+    """Store ``df`` with a folder for each value of ``by``, and read it back; a table without rows can be read too."""
+    df.write.partitionBy(by).parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
+
+
 def writer_of(keys: list[Column], writers: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(writers)).cast("int")
 
