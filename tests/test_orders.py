@@ -9,6 +9,7 @@ from conftest import SF
 from tidepool.functions.orders import to_price
 from tidepool.jobs import orders as jobs
 from tidepool.operators import orders as ops
+from tidepool.operators.stored import order_id_gaps
 from tidepool.plans.exchange import run_order_batch
 from tidepool.sources.tables import ORDER_REQUESTS
 
@@ -175,3 +176,11 @@ def test_order_jobs_accept_empty_tables(spark, scratch):
     assert sorted(map(tuple, jobs.fan_out(spark, scratch).collect())) == [("fills", 0), ("order_log", 0)]
     for job in (jobs.write_balanced, jobs.order_processing_pooled, jobs.upsert_order_log, jobs.merge_executions):
         assert job(spark, scratch).collect() == []
+
+
+def test_id_gaps_inside_and_between_blocks(spark):
+    log = spark.createDataFrame([(i,) for i in (1, 2, 5, 6, 7, 20, 21, 24)], "order_id long")
+    for block_size in (1, 3, 100):
+        got = sorted(tuple(r) for r in order_id_gaps(log, block_size).collect())
+        assert got == [(3, 4, 2), (8, 19, 12), (22, 23, 2)]
+    assert order_id_gaps(log.where("order_id < 0")).count() == 0

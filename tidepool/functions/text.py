@@ -76,11 +76,6 @@ def matched_keywords(text: Column, keywords: tuple[str, ...] = TRACK_KEYWORDS) -
     return F.array_sort(F.array_distinct(F.array_intersect(found, wanted)))
 
 
-def mentions_keyword(text: Column, keywords: tuple[str, ...] = TRACK_KEYWORDS) -> Column:
-    """True when the text mentions any keyword."""
-    return F.size(matched_keywords(text, keywords)) > 0
-
-
 def text_preview(text: Column, length: int = 20) -> Column:
     """First ``length`` code points of the text followed by ``...``, appended even to short text."""
     return F.concat(F.substring(text, 1, length), F.lit("..."))

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.sequence import number_rows
-
 FILL_IDENTITY = ("order_id", "execution_date", "quantity")
 
 
@@ -53,26 +51,19 @@ def orphan_executions(order_log: DataFrame, executions: DataFrame) -> DataFrame:
     return executions.join(order_log.select("order_id"), "order_id", "left_anti").select("execution_id", "order_id")
 
 
-def order_id_gaps(order_log: DataFrame) -> DataFrame:
+def order_id_gaps(order_log: DataFrame, block_size: int = 1_000_000) -> DataFrame:
     """Maximal runs of ids missing between the smallest and largest stored order_id.
 
-    Consecutive ids share ``order_id - rank``, so grouping by it gives the runs of present ids;
-    the runs are numbered in order and each run is joined to the next to find the gap between.
+    Each id is compared with the next one in its block of ``block_size`` ids. Gaps between blocks come from a table with one
+    row per block.
     """
-    ids = order_log.select("order_id")
-    ranked = number_rows(ids, [F.col("order_id")], "_rank")
-    runs = ranked.groupBy((F.col("order_id") - F.col("_rank")).alias("_island")).agg(
-        F.min("order_id").alias("_first"), F.max("order_id").alias("_last")
-    )
-    ordered = number_rows(runs, [F.col("_first")], "_run")
-    here = ordered.select("_run", F.col("_last").alias("_end"))
-    after = ordered.select((F.col("_run") - 1).alias("_run"), F.col("_first").alias("_next"))
-    gaps = here.join(after, "_run")
-    return gaps.select(
-        (F.col("_end") + 1).alias("first_missing"),
-        (F.col("_next") - 1).alias("last_missing"),
-        (F.col("_next") - F.col("_end") - 1).alias("missing"),
-    )
+    ids = order_log.select("order_id", F.floor(F.col("order_id") / block_size).alias("block"))
+    following = F.lead("order_id").over(Window.partitionBy("block").orderBy("order_id"))
+    inside = ids.select(F.col("order_id").alias("last"), following.alias("next"))
+    ends = ids.groupBy("block").agg(F.min("order_id").alias("first"), F.max("order_id").alias("last"))
+    between = ends.select("last", F.lead("first").over(Window.orderBy("block")).alias("next"))
+    return inside.unionByName(between).where("next > last + 1").selectExpr(
+        "last + 1 AS first_missing", "next - 1 AS last_missing", "next - last - 1 AS missing")
 
 
 def order_fill_status(order_log: DataFrame, executions: DataFrame) -> DataFrame:
