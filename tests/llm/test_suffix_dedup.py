@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tidepool.llm.suffix_dedup import remove_repeats, suffix_order
+from tidepool.llm.suffix_dedup import remove_repeats, segments, suffix_order
 
 SCHEMA = "doc_id long, text string, start string"
 
@@ -52,3 +52,22 @@ def test_long_text_and_empty_table(spark):
     found = {row["doc_id"]: row for row in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert (found[1]["n_removed"], found[2]["n_removed"], found[2]["n_spans"]) == (0, 100_000, 1)
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_strings_at_the_end_meet_their_equals():
+    choice = random.Random(5)
+    for _ in range(300):
+        text = choice.randbytes(50)
+        (alone,), *_ = segments(np.array([1]), [text], np.array([0]), 50)
+        (first, *_), *_ = segments(np.array([1]), [text + b"\0" * 50], np.array([0]), 50)
+        assert alone["gram"] == first["gram"]
+
+
+def test_copies_that_end_a_partition(spark):
+    choice = random.Random(6)
+    letters = lambda n: "".join(choice.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passages = [letters(50) for _ in range(100)]
+    rows = [(i, passages[i] + letters(20), None) for i in range(100)] + [(100 + i, letters(20) + passages[i], None) for i in range(100)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 200), SCHEMA)
+    found = remove_repeats(docs, part_bytes=1000).collect()
+    assert sorted((*row[:4], bytes(row[4])) for row in found) == brute_force(rows, 50)

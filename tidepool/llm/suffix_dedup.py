@@ -93,10 +93,9 @@ def segments(doc_ids: np.ndarray, texts: list[bytes], offsets: np.ndarray, span:
     begins = np.cumsum(sizes) - sizes
     if len(data) < span:
         return np.zeros(0, SEGMENT), begins[:0], data
-    words = words_at(data)[: len(data) - 8]
+    words = words_at(data)[: len(data) - 7]
     grams = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ ((words[8:] ^ (words[8:] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9))
     grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    grams = np.append(grams, np.full(len(data) - GRAM + 1 - len(grams), np.uint64(2**64 - 1)))
     low = grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(grams), dtype="uint64")
     reach, width = 1, span - GRAM + 1
     while reach < width:
