@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tidepool.llm.suffix_dedup import remove_repeats, segments, suffix_order
+from tidepool.llm.suffix_dedup import find_common, remove_repeats, segments, suffix_order
 
 SCHEMA = "doc_id long, text string, start string"
 
@@ -41,8 +41,8 @@ def test_matches_brute_force(spark):
     passages = [prose(30) for _ in range(6)] + ["-" * 130, "y" * 50, "z" * 49]
     rows = [(i - 3, prose(choice.randrange(30)) + choice.choice(passages) + prose(choice.randrange(9)) + choice.choice(passages), "x") for i in range(120)]
     rows += [(500, None, None), (501, "", None), (502, rows[3][1], None), (503, rows[3][1], None), (503, rows[3][1], None), (504, "q\0" * 60, None), (505, "q\0" * 70, None)]
-    for part_bytes in (1 << 20, 2000):
-        found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), part_bytes=part_bytes).collect()
+    for part_bytes, common in ((1 << 20, 5000), (2000, 5000), (2000, 20)):
+        found = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), part_bytes=part_bytes, common=common).collect()
         assert sorted((*row[:4], bytes(row[4])) for row in found) == brute_force(rows, 50)
 
 
@@ -71,3 +71,18 @@ def test_copies_that_end_a_partition(spark):
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 200), SCHEMA)
     found = remove_repeats(docs, part_bytes=1000).collect()
     assert sorted((*row[:4], bytes(row[4])) for row in found) == brute_force(rows, 50)
+
+
+def test_common_passage_is_not_sent_to_one_task(spark):
+    choice = random.Random(7)
+    letters = lambda n: "".join(choice.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, phrase = letters(300), letters(30)
+    rows = [(i, letters(60) + (passage if i % 3 else phrase) + letters(60), None) for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    common = find_common(docs, 50, 100)
+    ids, texts = np.array([row[0] for row in rows]), [row[1].encode() for row in rows]
+    largest = lambda *known: np.unique(segments(ids, texts, 0 * ids, 50, *known)[0]["gram"], return_counts=True)[1].max()
+    assert largest() >= 400
+    assert largest(common) < 100
+    found = remove_repeats(docs, part_bytes=5000, common=100).collect()
+    assert sorted((*row[:4], bytes(row[4])) for row in found) == brute_force(rows, 50)

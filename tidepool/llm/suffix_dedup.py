@@ -1,7 +1,9 @@
 """Remove passages that repeat an earlier document, found with suffix arrays.
 
 Every string of ``span`` bytes is dealt to a task by the smallest hash among its q-grams, so equal strings meet whatever
-surrounds them. Neighbouring strings with the same smallest q-gram travel as one segment. Each task drops q-grams that
+surrounds them. Neighbouring strings with the same smallest q-gram travel as one segment. Q-grams that are common in the
+whole table are counted first and passed over, so that no task gets all their segments. Strings made of nothing else
+go by their own hash; for the common ones among them, every task is told the smallest document. Each task drops q-grams that
 only one document has, merges equal segments, and sorts the suffixes of the rest in two stages: suffixes smaller
 than their successor are sorted directly, and scanning the buckets in order puts every other suffix
 in place. Suffixes with a common prefix of ``span`` bytes then lie side by side.
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,10 +24,26 @@ from pyspark.sql import functions as F
 GRAM = 16
 PLACE_BITS = 24
 BUFFER = 3 << 20
+#: A q-gram is counted in those buffers that have it so many times, which keeps the counts of rare ones out of the exchange.
+COUNTED = 8
+#: Stands for the smallest hash of a string whose q-grams are all common.
+ALL_COMMON = np.uint64(2 ** (64 - PLACE_BITS) - 1)
 #: What is known of a segment: hash of its q-gram, document, first byte in the document, and length.
 SEGMENT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
+class Common(NamedTuple):
+    """Hashes of the common q-grams, and both hashes and the smallest document of common strings; each sorted by the first."""
+
+    grams: np.ndarray
+    strings: np.ndarray
+    checks: np.ndarray
+    docs: np.ndarray
+
+
+NONE_COMMON = Common(*(np.zeros(0, kind) for kind in ("uint64", "uint64", "uint64", "int64")))
+
+
 def packed_rows(rows: np.ndarray, parts: int) -> bytes:
     """``rows`` of one of ``parts`` parts as byte planes, most of which compress to nothing.
 
@@ -86,33 +105,95 @@ def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
-def segments(doc_ids: np.ndarray, texts: list[bytes], offsets: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut ``texts`` into segments: their SEGMENT rows, where each begins in the joined texts, and these."""
-    data = np.frombuffer(b"".join(texts), "uint8")
-    sizes = np.array([len(text) for text in texts])
-    begins = np.cumsum(sizes) - sizes
-    if len(data) < span:
-        return np.zeros(0, SEGMENT), begins[:0], data
-    words = words_at(data)[: len(data) - 7]
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each position that has as many."""
+    words = words_at(data)[: max(0, len(data) - 7)]
     grams = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ ((words[8:] ^ (words[8:] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9))
-    grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return (grams ^ (grams >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+
+
+def string_hashes(data: np.ndarray, at: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the ``span`` bytes from each position in ``at``."""
+    words, one, two = words_at(data), np.zeros(len(at), "uint64"), np.full(len(at), np.uint64(span))
+    for shift in (*range(0, span - 8, 8), span - 8):
+        word = words[at + shift]
+        one = (one ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        one ^= one >> np.uint64(32)
+        two = (two + word) * np.uint64(0xD6E8FEB86659FD93)
+        two ^= two >> np.uint64(29)
+    return one * np.uint64(0x94D049BB133111EB), two
+
+
+def places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``values`` are in the sorted ``known``, and where there."""
+    low = np.uint64(0xFFFFF)
+    marked = np.zeros(int(low) + 1, bool)
+    marked[known & low] = True
+    maybe = np.flatnonzero(marked[values & low])  # most values end here, without a search
+    at = np.searchsorted(known, values[maybe])
+    found = known[np.minimum(at, len(known) - 1)] == values[maybe] if len(known) else np.zeros(0, bool)
+    return maybe[found], at[found]
+
+
+def smallest_grams(data: np.ndarray, sizes: np.ndarray, span: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings start in the joined texts of ``sizes``, the text of each, and its smallest q-gram hash with the place of that.
+
+    Hashes in ``common`` count only for strings that have no others, as ``ALL_COMMON``.
+    """
+    if len(data) < span:
+        return np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "uint64")
+    grams = gram_hashes(data)
+    grams[places(grams, common)[0]] = np.uint64(2**64 - 1)
     low = grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(grams), dtype="uint64")
     reach, width = 1, span - GRAM + 1
     while reach < width:
         step = min(reach, width - reach)
         low, reach = np.minimum(low[:-step], low[step:]), reach + step
-    owner = np.repeat(np.arange(len(texts)), sizes)[: len(low)]
-    inside = np.arange(len(low)) + span <= (begins + sizes)[owner]
-    starts = np.flatnonzero(inside)
-    if not len(starts):
-        return np.zeros(0, SEGMENT), begins[:0], data
-    new = np.append(True, (low[starts[1:]] != low[starts[:-1]]) | (np.diff(owner[starts]) > 0))
-    first = np.flatnonzero(new)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[: len(low)]
+    starts = np.flatnonzero(np.arange(len(low)) + span <= np.cumsum(sizes)[owner])
+    return starts, owner[starts], low[starts]
+
+
+def joined_spans(docs: np.ndarray, starts: np.ndarray, groups: np.ndarray, span: int) -> pd.DataFrame:
+    """doc_id, start, end of the strings at ``starts``; neighbours of one group that follow each other become one row."""
+    new = np.append(True, (np.diff(groups) != 0) | (np.diff(starts) != 1))[: len(starts)]
+    last = np.append(new[1:], True)[: len(starts)]
+    return pd.DataFrame({"doc_id": docs[new], "start": starts[new], "end": starts[last] + span}, dtype="int64")
+
+
+def segments(
+    doc_ids: np.ndarray, texts: list[bytes], offsets: np.ndarray, span: int, common: Common = NONE_COMMON
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pd.DataFrame]:
+    """Cut ``texts`` into segments: their SEGMENT rows, where each begins in the joined texts, and these.
+
+    Common strings are in no segment; the last value has doc_id, start, end of those that a smaller document has too.
+    """
+    data = np.frombuffer(b"".join(texts), "uint8")
+    sizes = np.array([len(text) for text in texts])
+    shift = offsets - np.cumsum(sizes) + sizes  # from a place in the joined texts to that in the document
+    starts, owner, low = smallest_grams(data, sizes, span, common.grams)
+    bare = low >> np.uint64(PLACE_BITS) == ALL_COMMON
+    single, whose = starts[bare], owner[bare]
+    names, checks = string_hashes(data, single, span)
+    known, at = places(names, common.strings)
+    same = common.checks[at] == checks[known]
+    known, at = known[same], at[same]
+    later = common.docs[at] < doc_ids[whose[known]]
+    gone = known[later]
+    repeats = joined_spans(doc_ids[whose[gone]], single[gone] + shift[whose[gone]], whose[gone], span)
+    rare = np.ones(len(single), bool)
+    rare[known] = False
+    single, whose, names = single[rare], whose[rare], names[rare]
+
+    starts, owner, low = starts[~bare], owner[~bare], low[~bare]
+    first = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (np.diff(owner) > 0))[: len(low)])
     counts = np.diff(np.append(first, len(starts)))
-    found, at = np.zeros(len(first), SEGMENT), starts[first]
-    found["gram"], found["size"] = low[at] >> np.uint64(PLACE_BITS), counts + span - 1
-    found["doc"], found["start"] = doc_ids[owner[at]], at - begins[owner[at]] + offsets[owner[at]]
-    return found, at, data
+    at, text = np.append(starts[first], single), np.append(owner[first], whose)
+    found = np.zeros(len(at), SEGMENT)
+    found["gram"] = np.append(low[first], names) >> np.uint64(PLACE_BITS)
+    found["size"] = np.append(counts, np.ones(len(single), "int64")) + span - 1
+    found["doc"], found["start"] = doc_ids[text], at + shift[text]
+    return found, at, data, repeats
 
 
 def repeated_spans(rows: np.ndarray, data: np.ndarray, span: int) -> pd.DataFrame:
@@ -153,51 +234,98 @@ def repeated_spans(rows: np.ndarray, data: np.ndarray, span: int) -> pd.DataFram
     if not len(covered):
         return nothing
     instance, place = instance[covered], place[covered]
-    new = np.append(True, (np.diff(instance) != 0) | (np.diff(place) != 1))
-    last = np.append(new[1:], True)
-    start = rows["start"][instance]
-    return pd.DataFrame({"doc_id": rows["doc"][instance[new]], "start": (start + place)[new], "end": (start + place)[last] + span})
-
-
-def find_repeats(docs: DataFrame, span: int, part_bytes: int) -> DataFrame:
+    return joined_spans(rows["doc"][instance], rows["start"][instance] + place, instance, span)
+
+
+def buffers(batches: Iterator[pd.DataFrame], span: int) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
+    """Documents, texts and first bytes of pieces of the texts, about ``BUFFER`` bytes at a time; no string is cut."""
+    held, size = [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            text = text.encode("utf-8", "surrogatepass")
+            for at in range(0, max(1, len(text) - span + 1), BUFFER):
+                held.append((doc_id, text[at : at + BUFFER + span - 1], at))
+                size += len(held[-1][1])
+                if size >= BUFFER:
+                    ids, texts, offsets = zip(*held, strict=True)
+                    yield np.array(ids), list(texts), np.array(offsets)
+                    held, size = [], 0
+    if held:
+        ids, texts, offsets = zip(*held, strict=True)
+        yield np.array(ids), list(texts), np.array(offsets)
+
+
+def find_common(docs: DataFrame, span: int, least: int) -> Common:
+    """The q-grams that ``docs`` have ``least`` times or more, and the strings of such q-grams that they have as often."""
+
+    def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, texts, _ in buffers(batches, span):
+            grams = gram_hashes(np.frombuffer(b"".join(texts), "uint8"))
+            slot = (grams & np.uint64(0x3FFFFF)).astype("int64")
+            often = np.bincount(slot, minlength=1 << 22) >= COUNTED
+            found, n = np.unique(grams[often[slot]], return_counts=True)
+            yield pd.DataFrame({"gram": found[n >= COUNTED].view("int64"), "n": n[n >= COUNTED]})
+
+    counted = docs.mapInPandas(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = np.sort(counted.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy().view("uint64"))
+    if not len(grams):
+        return NONE_COMMON
+    shared = docs.sparkSession.sparkContext.broadcast(grams)
+
+    def count_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ids, texts, _ in buffers(batches, span):
+            data = np.frombuffer(b"".join(texts), "uint8")
+            starts, owner, low = smallest_grams(data, np.array([len(text) for text in texts]), span, shared.value)
+            bare = low >> np.uint64(PLACE_BITS) == ALL_COMMON
+            if bare.any():
+                names, checks = string_hashes(data, starts[bare], span)
+                order = np.lexsort((checks, names))
+                names, checks, doc = names[order], checks[order], ids[owner[bare]][order]
+                first = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (checks[1:] != checks[:-1])))
+                yield pd.DataFrame({
+                    "name": names[first].view("int64"), "check": checks[first].view("int64"),
+                    "n": np.diff(np.append(first, len(names))), "doc": np.minimum.reduceat(doc, first),
+                })
+
+    strings = docs.mapInPandas(count_strings, "name long, check long, n long, doc long").groupBy("name", "check")
+    often = strings.agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= least).toArrow()
+    names, checks, first_docs = (often[name].to_numpy() for name in ("name", "check", "doc"))
+    order = np.argsort(names.view("uint64"))
+    return Common(grams, names.view("uint64")[order], checks.view("uint64")[order], first_docs[order])
+
+
+def find_repeats(docs: DataFrame, span: int, part_bytes: int, common: int) -> DataFrame:
     """doc_id, start, end of bytes in strings of ``span`` bytes that also start in a smaller document; they may overlap."""
-    parts = max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-total // part_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast(find_common(docs, span, max(common, total // 1_000_000)))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = zstandard.ZstdCompressor(level=3)
-
-        def packed(held: list[tuple[int, bytes, int]]) -> pd.DataFrame:
-            ids, texts, offsets = zip(*held, strict=True)
-            found, at, data = segments(np.array(ids), list(texts), np.array(offsets), span)
+        for ids, texts, offsets in buffers(batches, span):
+            found, at, data, repeats = segments(ids, texts, offsets, span, shared.value)
             part = (found["gram"] % np.uint64(parts)).astype("int64")
             order = np.argsort(part, kind="stable")
             keys, first = np.unique(part[order], return_index=True)
             groups = np.split(order, first[1:]) if len(keys) else []
-            return pd.DataFrame({
+            yield pd.DataFrame({
                 "part": keys, "segments": [packer.compress(packed_rows(found[g], parts)) for g in groups],
                 "data": [packer.compress(gather(data, at[g], found["size"][g]).tobytes()) for g in groups],
             })
-
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                text = text.encode("utf-8", "surrogatepass")
-                for at in range(0, max(1, len(text) - span + 1), BUFFER):
-                    held.append((doc_id, text[at : at + BUFFER + span - 1], at))
-                    size += len(held[-1][1])
-                    if size >= BUFFER:
-                        yield packed(held)
-                        held, size = [], 0
-        if held:
-            yield packed(held)
+            if len(repeats):  # found already: any task can pass them on
+                spans = packer.compress(repeats.to_numpy().tobytes())
+                yield pd.DataFrame({"part": [int(repeats["doc_id"].sum() % parts)], "segments": [spans], "data": [None]})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         blobs: dict[int, list[tuple[bytes, bytes]]] = {}
         for batch in batches:
             for part, *blob in batch.itertuples(index=False):
-                blobs.setdefault(part, []).append(tuple(blob))
+                if blob[1] is None:
+                    yield pd.DataFrame(np.frombuffer(unpack(blob[0]), "int64").reshape(-1, 3), columns=["doc_id", "start", "end"])
+                else:
+                    blobs.setdefault(part, []).append(tuple(blob))
         for held in blobs.values():
-            unpack = zstandard.ZstdDecompressor().decompress
             rows = np.concatenate([unpacked_rows(unpack(x)) for x, _ in held])
             yield repeated_spans(rows, np.frombuffer(b"".join(unpack(x) for _, x in held), "uint8"), span)
 
@@ -205,15 +333,19 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int) -> DataFrame:
     return dealt.mapInPandas(search, "doc_id long, start long, end long")
 
 
-def remove_repeats(docs: DataFrame, span: int = 50, part_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, span: int = 50, part_bytes: int = 8 << 20, id_col: str = "doc_id", text_col: str = "text", common: int = 5_000
+) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_text (binary) for every row of ``docs``.
 
     A byte goes if a string of ``span`` bytes (at least 16) over it also starts in a document with a smaller id. Strings are judged on
     the input, as UTF-8, and never cross documents. Null texts count as empty. Repeated rows share an id, so they
     don't remove each other. Other columns are ignored; an empty table gives no rows.
+    Strings found ``common`` times or more (in large tables, once in a million bytes) are looked up where they stand
+    instead of being sent to one task, which doesn't change the result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = find_repeats(rows, span, part_bytes).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = find_repeats(rows, span, part_bytes, common).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
