@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tidepool.llm.token_counts import token_counts
+from tidepool.llm.token_counts import frequent_words, token_counts
 from tidepool.llm.token_files import read_token_files, write_token_files
 from tidepool.llm.words import load_tokenizer, spaced_words
 
@@ -37,6 +37,12 @@ def test_counts_match_the_library(spark, rows):
         assert sorted(map(tuple, found)) == sorted((d, len((t or "").encode()), n, n > 100) for (d, t, _), n in zip(rows, lengths, strict=True))
 
 
+def test_frequent_words_count_all_rows(spark):
+    texts = ["a a a b b", "c c c b b", "d d d b b"]  # b leads only in the sum
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(i, text, None) for i, text in enumerate(texts)], 3), SCHEMA)
+    assert frequent_words(docs, "text", 1) == [" b"]
+
+
 def test_files_give_back_the_ids(spark, rows, run_dir):
     tokenizer = load_tokenizer(path("word_bpe_49k.json"))
     write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(3), path("word_bpe_49k.json"), run_dir, end_id=2)

@@ -15,35 +15,42 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.words import WordCache, load_tokenizer, spaced_words, without_marks
 
+#: Characters of text whose words a task counts before it passes the counts on, so that they fit its memory.
+COUNTED_TEXT = 16 << 20
 
-def frequent_words(docs: DataFrame, text_col: str, words: int, sample_rows: int) -> list[str]:
-    """The most frequent words of about ``sample_rows`` rows; at most ``words`` of them."""
+
+def frequent_words(docs: DataFrame, text_col: str, words: int) -> list[str]:
+    """The most frequent words of all ``docs``; at most ``words`` of them."""
     rows = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    share = min(1.0, sample_rows / max(1, docs.count()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
+        size = 0
         for batch in batches:
             for text in batch["text"]:
                 counts.update(spaced_words(text))
-        yield pd.DataFrame(counts.most_common(words), columns=["word", "n"])
+                size += len(text)
+                if size >= COUNTED_TEXT:
+                    yield pd.DataFrame(counts.items(), columns=["word", "n"])
+                    counts, size = Counter(), 0
+        yield pd.DataFrame(counts.items(), columns=["word", "n"])
 
-    sums = rows.sample(share, seed=7).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    sums = rows.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [row["word"] for row in sums.orderBy(F.desc("n"), "word").limit(words).collect()]
 
 
 def token_counts(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 512,
-    table_words: int = 50_000, sample_rows: int = 20_000,
+    table_words: int = 50_000,
 ) -> DataFrame:
     """doc_id, n_bytes, n_tokens, over_limit (n_tokens > ``limit``) for every row of ``docs``.
 
     Tokens are those of a byte-level tokenizer file without added begin or end tokens. Null texts count as empty, with no
     tokens. Other columns are ignored; repeated rows give repeated results; an empty table gives no rows.
-    The table of ``table_words`` words is chosen from about ``sample_rows`` rows, which only affects speed.
+    The table holds the ``table_words`` most frequent words of all rows.
     """
     context = docs.sparkSession.sparkContext
-    words = frequent_words(docs, text_col, table_words, sample_rows)
+    words = frequent_words(docs, text_col, table_words)
     encoded = load_tokenizer(tokenizer_path).encode_batch_fast(words, add_special_tokens=False) if words else []
     table = context.broadcast({word: len(tokens) for word, tokens in zip(words, encoded, strict=True)})
 
