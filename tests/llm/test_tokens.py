@@ -3,9 +3,10 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 
 from tidepool.llm.token_counts import frequent_words, token_counts
-from tidepool.llm.token_files import read_token_files, write_token_files
+from tidepool.llm.token_files import id_encoder, read_token_files, train_dictionary, write_token_files
 from tidepool.llm.words import load_tokenizer, spaced_words
 
 TEXTS = [
@@ -56,6 +57,16 @@ def test_files_give_back_the_ids(spark, rows, run_dir):
         start += len(ids)
 
 
+def test_dictionary_learns_from_all_of_a_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(zstandard, "train_dictionary", lambda size, samples: seen.extend(samples) or zstandard.ZstdCompressionDict(b"x"))
+    docs = spark.createDataFrame([(i, "a " * 6000 + "b " * 6000 + str(i), None) for i in range(40)], SCHEMA)
+    train_dictionary(docs, path("word_bpe_49k.json"), None, 65_536, 2000)
+    a, b = (id_encoder(path("word_bpe_49k.json"), None)(word) for word in "ab")
+    assert len(seen) == 40 and {len(ids) for ids in seen} == {16_384}
+    assert any(ids.startswith(a) for ids in seen) and any(ids.startswith(b) for ids in seen)
+
+
 def test_empty_table(spark, run_dir):
     none = spark.createDataFrame([], SCHEMA)
     assert token_counts(none, path("byte_bpe_50k.json")).collect() == []

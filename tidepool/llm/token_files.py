@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from tidepool.llm.words import WordCache, load_tokenizer, without_marks
 
 MAGIC = b"TIDTOK01"
 FOOTER = "<Q32s8s"
+PIECE = 16_384
 MANIFEST = "path string, first_id long, docs long, tokens long"
 
 
@@ -62,12 +64,21 @@ def id_encoder(tokenizer_path: str, end_id: int | None):
     return serialize
 
 
+def piece_of(ids: bytes) -> bytes:
+    """``PIECE`` bytes of serialized ids from a place that their checksum picks, or all if they are fewer."""
+    start = zlib.crc32(ids) % (max(0, len(ids) - PIECE) // 4 + 1) * 4
+    return ids[start : start + PIECE]
+
+
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int | None, size: int, sample_rows: int) -> bytes:
-    """A dictionary trained on the id arrays of about ``sample_rows`` documents; empty if they are too few."""
+    """A dictionary trained on the id arrays of about ``sample_rows`` documents; empty if they are too few.
+
+    Of a long array, one piece of ``PIECE`` bytes from anywhere in it is used, which bounds the memory for training.
+    """
     def samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         serialize = id_encoder(tokenizer_path, end_id)
         for batch in batches:
-            yield pd.DataFrame({"ids": [serialize(text)[:16_384] for text in batch["text"]]})
+            yield pd.DataFrame({"ids": [piece_of(serialize(text)) for text in batch["text"]]})
 
     share = min(1.0, sample_rows / max(1, docs.count()))
     rows = docs.select("text").sample(share, seed=7).mapInPandas(samples, "ids binary").limit(2 * sample_rows).collect()
@@ -114,7 +125,8 @@ def write_token_files(
 
     The manifest has path, first_id, docs and tokens of each file; the dictionary lies beside the files.
     Null texts count as empty and rows without id as id 0; repeated rows are written repeatedly; an empty table
-    gives an empty manifest. The dictionary is trained on about ``sample_rows`` documents, which only affects size.
+    gives an empty manifest. The dictionary is trained on about ``sample_rows`` documents, with at most
+    ``PIECE`` bytes of ids from anywhere in each, which only affects size.
     """
     spark = docs.sparkSession
     rows = docs.select(
