@@ -1,14 +1,10 @@
-import os
 import tempfile
 
 import duckdb
 import pytest
+from helpers import ODD, SF
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SF = os.path.join(DATA_DIR, "sf0.01")
-ODD = os.path.join(DATA_DIR, "odd")
-
 TABLES = ("tweet_lines", "feed_chunks", "order_requests", "order_log", "order_executions", "tick_samples", "status_messages")
 
 

@@ -1,8 +1,12 @@
-"""Comparison helpers: rows as sorted multisets of normalized tuples."""
+"""Where the sample tables lie, and comparison helpers: rows as sorted multisets of normalized tuples."""
 
 import datetime as dt
 import decimal
 import math
+import os
+
+SF = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 def norm(v):

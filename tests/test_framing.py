@@ -2,7 +2,7 @@
 
 import duckdb
 
-from conftest import ODD
+from helpers import ODD
 from tidepool.jobs import feed
 from tidepool.sources.chunks import frame_records
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF
+from helpers import SF
 from tidepool.functions.orders import to_price
 from tidepool.jobs import orders as jobs
 from tidepool.operators import orders as ops

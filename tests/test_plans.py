@@ -1,8 +1,8 @@
 """Plans stay on the JVM and number order rows over many ranges."""
 
-from conftest import SF
 from pyspark.sql import functions as F
 
+from helpers import SF
 from tidepool.jobs import feed, orders
 from tidepool.operators.sequence import number_rows
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from conftest import ODD
+from helpers import ODD
 from tidepool.functions.text import STOP_WORDS, matched_keywords, text_preview, tokens_of, words_of
 from tidepool.operators.records import judge_records
 from tidepool.sources.tables import read_table

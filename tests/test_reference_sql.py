@@ -2,8 +2,7 @@
 
 import pytest
 
-from helpers import duck_bag, spark_bag
-from conftest import ODD, SF
+from helpers import ODD, SF, duck_bag, spark_bag
 from tidepool.jobs import feed, feed_sql, orders, orders_sql, streams
 
 CASES = [

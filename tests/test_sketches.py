@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF
+from helpers import SF
 from tidepool.jobs import feed
 from tidepool.operators.sketches import frequent_words, merge_summaries
 

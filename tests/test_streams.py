@@ -7,8 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from conftest import SF
-from helpers import spark_bag
+from helpers import SF, spark_bag
 from tidepool.jobs import feed, orders
 from tidepool.sources.tables import ORDER_REQUESTS, TWEET_LINES, read_table
 from tidepool.streaming import feed as live
