@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (
-    decontamination, exact_dedup, near_dedup, pieces, quality, sharding, suffix_dedup, token_counts, token_files, warc,
+    alignment, decontamination, exact_dedup, near_dedup, nearest, pieces, quality, ranking, sharding, suffix_dedup, token_counts, token_files, warc,
 )
 from tidepool.session import run_folder
 
@@ -81,3 +81,19 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses when every 50-byte string that also starts in an earlier one goes."""
     found = suffix_dedup.remove_repeats(table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors, by inner product, of every 50th embedding."""
+    vectors = table(spark, root, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), run_folder(spark, "nearest"))
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document."""
+    return alignment.linked_tokens(table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), run_folder(spark, "aligned"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item by their shared terms."""
+    return ranking.ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), run_folder(spark, "ranking"))
