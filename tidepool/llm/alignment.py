@@ -43,27 +43,30 @@ def aligned(a: list[int], b: list[int]) -> Groups:
     """Groups of two rising lists of token ends with the same last end."""
     stretches, irregular = [], []
     i = j = 0
-    while i < len(a):
+    size = len(a)
+    while i < size:
         start, step = i, 1
-        while step and i < len(a):
+        while a[i : i + step] == b[j : j + step]:
+            i, j, step = i + step, j + step, step * 2
+            if i >= size:
+                stretches.append((start, j - i + start, size - start))
+                return Groups(stretches, irregular)
+        while step > 1:  # the first difference lies in this stretch
+            step //= 2
             if a[i : i + step] == b[j : j + step]:
-                step = min(step, len(a) - i)
-                i, j, step = i + step, j + step, step * 2
-            else:  # the first difference lies in this stretch
-                while step > 1:
-                    step //= 2
-                    if a[i : i + step] == b[j : j + step]:
-                        i, j = i + step, j + step
-                step = 0
+                i, j = i + step, j + step
         if i > start:
-            stretches.append((start, j - (i - start), i - start))
-        if i < len(a):
+            stretches.append((start, j - i + start, i - start))
+        if i < size:
             first_a, first_b = i, j
-            while a[i] != b[j]:
-                if a[i] < b[j]:
+            end_a, end_b = a[i], b[j]
+            while end_a != end_b:
+                if end_a < end_b:
                     i += 1
+                    end_a = a[i]
                 else:
                     j += 1
+                    end_b = b[j]
             i, j = i + 1, j + 1
             irregular.append((first_a, i, first_b, j))
     return Groups(stretches, irregular)
@@ -102,11 +105,28 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, groups: Groups) -> tuple[np.ndarr
     return np.concatenate(pairs), np.concatenate(links)
 
 
-def spelled_groups(a: list[int], b: list[int], groups: Groups) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of each group, in order."""
-    parts = [(i, [f"{x}|{y}" for x, y in zip(a[i : i + n], b[j : j + n], strict=True)]) for i, j, n in groups.stretches]
-    parts += [(i, [f"{','.join(map(str, a[i:i2]))}|{','.join(map(str, b[j:j2]))}"]) for i, i2, j, j2 in groups.irregular]
-    return ";".join(text for _, texts in sorted(parts) for text in texts)
+def id_table(ids: int, marks: str) -> np.ndarray:
+    """Each id in decimal digits with each of ``marks`` behind it, as rows of bytes that end in zeros."""
+    rows = np.array([f"{i}{mark}" for mark in marks for i in range(ids)], "S")
+    return rows.view("uint8").reshape(len(rows), -1)
+
+
+def spelled_groups(a: np.ndarray, b: np.ndarray, groups: Groups, table_a: np.ndarray, table_b: np.ndarray) -> bytes:
+    """``a1,a2|b1;a3|b2,b3;``: the ids of each group, in order. The tables are those of ``id_table`` for the marks "|," and ";,"."""
+    more = np.array(groups.irregular, "int64").reshape(-1, 4)
+    places, shown = [], []
+    for ids, table, first, last in ((a, table_a, 0, 1), (b, table_b, 2, 3)):
+        ends = np.ones(len(ids), bool)
+        inside = more[:, last] - more[:, first] - 1  # all but the last id of a group have a comma
+        ends[np.repeat(more[:, first] - np.cumsum(inside) + inside, inside) + np.arange(inside.sum())] = False
+        places.append(np.cumsum(ends) - ends)
+        shown.append(table[ids + (len(table) // 2) * ~ends])
+    sizes = [np.bincount(place) for place in places]
+    before = np.cumsum(sizes[1]) - sizes[1], np.cumsum(sizes[0])
+    out = np.zeros((len(a) + len(b), max(x.shape[1] for x in shown)), "uint8")
+    for ids, place, shift in zip(shown, places, before, strict=True):
+        out[np.arange(len(ids)) + shift[place], : ids.shape[1]] = ids
+    return out[out != 0].tobytes()
 
 
 def byte_letters() -> dict[str, int]:
@@ -137,18 +157,41 @@ class Encoder:
     def __init__(self, path_a: str, path_b: str):
         (self.bytes_a, self.a), (self.bytes_b, self.b) = token_bytes(path_a), token_bytes(path_b)
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in spelled]) for spelled in (self.bytes_a, self.bytes_b))
+        self.tables = id_table(len(self.bytes_a), "|,"), id_table(len(self.bytes_b), ";,")
         self.cache = WordCache(self.encode)
 
     def encode(self, words: list[str]) -> list[tuple[bytes, bytes, bool]]:
         """For each word its ids of both sides, and whether both spell it."""
-        found = []
-        ids_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        lone = [self.b.piece_to_id("▁")]  # the model puts no space before an empty text
-        for word, a, b in zip(words, ids_a, self.b.encode([word[1:] for word in words], num_threads=1), strict=True):
-            b = b or lone
-            same = b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == word.encode("utf-8", "surrogatepass")
-            found.append((np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes(), same))
-        return found
+        spelled = [word.encode("utf-8", "surrogatepass") for word in words]
+        plain = [not word[-1].isspace() for word in words]
+        joined = self.encode_joined([x for x, y in zip(words, plain, strict=True) if y], [x for x, y in zip(spelled, plain, strict=True) if y])
+        if joined:
+            found = iter(joined)
+            return [next(found) if y else self.encode_word(word, data) for word, data, y in zip(words, spelled, plain, strict=True)]
+        return list(map(self.encode_word, words, spelled))
+
+    def encode_joined(self, words: list[str], spelled: list[bytes]) -> list[tuple[bytes, bytes, bool]]:
+        """``encode`` for words that don't end in white space, in one call a side; nothing if one isn't spelled back exactly."""
+        if not words:
+            return []
+        text, whole, ends = "".join(words), b"".join(spelled), np.cumsum(list(map(len, spelled)))
+        sides = []
+        for ids, known, sizes in (
+            (self.a.encode(text, add_special_tokens=False).ids, self.bytes_a, self.sizes_a), (self.b.encode(text[1:]), self.bytes_b, self.sizes_b)
+        ):
+            if b"".join(map(known.__getitem__, ids)) != whole:
+                return []
+            ids = np.array(ids, "<i4")
+            cuts = np.append(0, np.searchsorted(np.cumsum(sizes[ids]), ends) + 1) * 4
+            data, cuts = ids.tobytes(), cuts.tolist()
+            sides.append([data[i:j] for i, j in zip(cuts, cuts[1:])])
+        return [(a, b, True) for a, b in zip(*sides, strict=True)]
+
+    def encode_word(self, word: str, spelled: bytes) -> tuple[bytes, bytes, bool]:
+        a = self.a.encode(word, add_special_tokens=False).ids
+        b = self.b.encode(word[1:]) or [self.b.piece_to_id("▁")]  # the model puts no space before an empty text
+        same = b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == spelled
+        return np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes(), same
 
     def ids(self, text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides for a space and ``text``, in pieces of ``WORDS`` words; none without text or if one side doesn't spell it."""
@@ -170,7 +213,7 @@ class Encoder:
         sizes, spelled, found = np.zeros(3, "int64"), hashlib.sha256(), [(np.zeros(0, "int64"), np.zeros(0, "int64"))]
         for a, b in self.ids(text):
             groups = aligned(np.cumsum(self.sizes_a[a]).tolist(), np.cumsum(self.sizes_b[b]).tolist())
-            spelled.update((";" * bool(sizes[0]) + spelled_groups(a.tolist(), b.tolist(), groups)).encode())
+            spelled.update(b";" * bool(sizes[0]) + spelled_groups(a, b, groups, *self.tables)[:-1])
             sizes += len(a), len(b), len(groups.irregular) + sum(n for *_, n in groups.stretches)
             found.append(linked_pairs(a, b, groups))
         pairs, links = summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
