@@ -1,10 +1,11 @@
 """Remove passages that repeat an earlier document, found with suffix arrays.
 
 Every string of ``span`` bytes is dealt to a task by the smallest hash among its q-grams, so equal strings meet whatever
-surrounds them. Neighbouring strings with the same smallest q-gram travel as one segment. Q-grams that are common in the
-whole table are counted first and passed over, so that no task gets all their segments. Strings made of nothing else
-go by their own hash; for the common ones among them, every task is told the smallest document. Each task drops q-grams that
-only one document has, merges equal segments, and sorts the suffixes of the rest in two stages: suffixes smaller
+surrounds them. Neighbouring strings with the same smallest q-gram form one segment. Only places and hashes of segments are exchanged
+at first; the texts follow for those whose q-gram two documents share. Q-grams that are common in the
+whole table are counted before and passed over, so that no task gets all their segments. Strings made of nothing else
+go by their own hash; for the common ones among them, every task is told the string and its smallest document. Each task merges equal
+segments, and sorts the suffixes of the rest in two stages: suffixes smaller
 than their successor are sorted directly, and scanning the buckets in order puts every other suffix
 in place. Suffixes with a common prefix of ``span`` bytes then lie side by side.
 """
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 GRAM = 16
 PLACE_BITS = 24
-BUFFER = 3 << 20
+BUFFER = 3 << 19
 #: A q-gram is counted in those buffers that have it so many times, which keeps the counts of rare ones out of the exchange.
-COUNTED = 8
+COUNTED = 4
+#: Bytes of segments whose suffixes are sorted at once. Segments with different q-grams share no string.
+SORTED = 2 << 20
 #: Stands for the smallest hash of a string whose q-grams are all common.
 ALL_COMMON = np.uint64(2 ** (64 - PLACE_BITS) - 1)
 #: What is known of a segment: hash of its q-gram, document, first byte in the document, and length.
@@ -33,24 +36,19 @@ SEGMENT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size",
 
 
 class Common(NamedTuple):
-    """Hashes of the common q-grams, and both hashes and the smallest document of common strings; each sorted by the first."""
+    """Hashes of the common q-grams; and hashes, bytes and smallest documents of common strings. Both sorted by the hashes."""
 
     grams: np.ndarray
     strings: np.ndarray
-    checks: np.ndarray
+    bytes: np.ndarray
     docs: np.ndarray
 
 
-NONE_COMMON = Common(*(np.zeros(0, kind) for kind in ("uint64", "uint64", "uint64", "int64")))
+NONE_COMMON = Common(*(np.zeros(0, kind) for kind in ("uint64", "uint64", "uint8", "int64")))
 
 
-def packed_rows(rows: np.ndarray, parts: int) -> bytes:
-    """``rows`` of one of ``parts`` parts as byte planes, most of which compress to nothing.
-
-    Half of what is left of the hash is kept: rows that then seem to share a q-gram are told apart by their text.
-    """
-    rows = rows.copy()
-    rows["gram"] = rows["gram"] // np.uint64(parts) & np.uint64(0xFFFFFFFF)
+def packed_rows(rows: np.ndarray) -> bytes:
+    """``rows`` as byte planes, most of which compress to nothing."""
     return rows.view("uint8").reshape(len(rows), SEGMENT.itemsize).T.tobytes()
 
 
@@ -112,16 +110,18 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return (grams ^ (grams >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
-def string_hashes(data: np.ndarray, at: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of the ``span`` bytes from each position in ``at``."""
-    words, one, two = words_at(data), np.zeros(len(at), "uint64"), np.full(len(at), np.uint64(span))
+def strings_at(data: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
+    """The ``span`` bytes from each position in ``at``, one row each."""
+    return np.lib.stride_tricks.sliding_window_view(data, span)[at] if len(at) else np.zeros((0, span), "uint8")
+
+
+def string_hashes(data: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
+    """A hash of the ``span`` bytes from each position in ``at``."""
+    words, found = words_at(data), np.zeros(len(at), "uint64")
     for shift in (*range(0, span - 8, 8), span - 8):
-        word = words[at + shift]
-        one = (one ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        one ^= one >> np.uint64(32)
-        two = (two + word) * np.uint64(0xD6E8FEB86659FD93)
-        two ^= two >> np.uint64(29)
-    return one * np.uint64(0x94D049BB133111EB), two
+        found = (found ^ words[at + shift]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found * np.uint64(0x94D049BB133111EB)
 
 
 def places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,9 +174,9 @@ def segments(
     starts, owner, low = smallest_grams(data, sizes, span, common.grams)
     bare = low >> np.uint64(PLACE_BITS) == ALL_COMMON
     single, whose = starts[bare], owner[bare]
-    names, checks = string_hashes(data, single, span)
+    names = string_hashes(data, single, span)
     known, at = places(names, common.strings)
-    same = common.checks[at] == checks[known]
+    same = (common.bytes.reshape(-1, span)[at] == strings_at(data, single[known], span)).all(axis=1)
     known, at = known[same], at[same]
     later = common.docs[at] < doc_ids[whose[known]]
     gone = known[later]
@@ -196,18 +196,30 @@ def segments(
     return found, at, data, repeats
 
 
+def shared_rows(rows: np.ndarray) -> np.ndarray:
+    """Those of ``rows`` whose q-gram is also in another document, by q-gram."""
+    rows = rows[np.lexsort((rows["doc"], rows["gram"]))]
+    gram, doc = rows["gram"], rows["doc"]
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(rows)])
+    ends = np.append(first[1:], len(rows))[: len(first)]
+    return rows[np.repeat(doc[first] != doc[ends - 1], ends - first)]
+
+
+def slices(rows: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``rows`` and their texts, which follow each other in ``data``, about ``SORTED`` bytes at a time; no q-gram is parted."""
+    begins = np.cumsum(rows["size"]) - rows["size"]
+    order = np.argsort(rows["gram"], kind="stable")
+    rows, begins = rows[order], begins[order]
+    new = np.flatnonzero(np.append(True, rows["gram"][1:] != rows["gram"][:-1])[: len(rows)])
+    filled = (np.cumsum(rows["size"]) - rows["size"])[new] // SORTED
+    cuts = new[np.append(True, np.diff(filled) > 0)[: len(new)]].tolist()
+    for start, end in zip(cuts, [*cuts[1:], len(rows)], strict=True):
+        yield rows[start:end], gather(data, begins[start:end], rows["size"][start:end])
+
+
 def repeated_spans(rows: np.ndarray, data: np.ndarray, span: int) -> pd.DataFrame:
     """doc_id, start, end of the bytes of ``rows``, whose texts follow each other in ``data``, that repeat a smaller document."""
-    nothing = pd.DataFrame({"doc_id": [], "start": [], "end": []}, dtype="int64")
     begins = np.cumsum(rows["size"]) - rows["size"]
-    order = np.lexsort((rows["doc"], rows["gram"]))
-    gram, doc = rows["gram"][order], rows["doc"][order]
-    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(rows) else np.zeros(0, "int64")
-    shared = doc[first] != doc[np.append(first[1:], len(doc)) - 1] if len(rows) else first
-    kept = order[np.repeat(shared, np.diff(np.append(first, len(doc))))]
-    if not len(kept):
-        return nothing
-    rows, begins = rows[kept], begins[kept]
     ids: dict[bytes, int] = {}
     raw = data.tobytes()
     same = np.array([ids.setdefault(raw[a : a + n], len(ids)) for a, n in zip(begins.tolist(), rows["size"].tolist(), strict=True)])
@@ -231,8 +243,6 @@ def repeated_spans(rows: np.ndarray, data: np.ndarray, span: int) -> pd.DataFram
     instance = np.repeat(np.arange(len(rows)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     covered = np.flatnonzero(earliest[(np.cumsum(sizes) - sizes)[same][instance] + place] < rows["doc"][instance])
-    if not len(covered):
-        return nothing
     instance, place = instance[covered], place[covered]
     return joined_spans(rows["doc"][instance], rows["start"][instance] + place, instance, span)
 
@@ -278,20 +288,19 @@ def find_common(docs: DataFrame, span: int, least: int) -> Common:
             starts, owner, low = smallest_grams(data, np.array([len(text) for text in texts]), span, shared.value)
             bare = low >> np.uint64(PLACE_BITS) == ALL_COMMON
             if bare.any():
-                names, checks = string_hashes(data, starts[bare], span)
-                order = np.lexsort((checks, names))
-                names, checks, doc = names[order], checks[order], ids[owner[bare]][order]
-                first = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (checks[1:] != checks[:-1])))
-                yield pd.DataFrame({
-                    "name": names[first].view("int64"), "check": checks[first].view("int64"),
-                    "n": np.diff(np.append(first, len(names))), "doc": np.minimum.reduceat(doc, first),
-                })
-
-    strings = docs.mapInPandas(count_strings, "name long, check long, n long, doc long").groupBy("name", "check")
-    often = strings.agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= least).toArrow()
-    names, checks, first_docs = (often[name].to_numpy() for name in ("name", "check", "doc"))
-    order = np.argsort(names.view("uint64"))
-    return Common(grams, names.view("uint64")[order], checks.view("uint64")[order], first_docs[order])
+                strings = np.ascontiguousarray(strings_at(data, starts[bare], span)).view(f"V{span}")[:, 0]
+                found, first, same, n = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+                lowest = np.full(len(found), np.iinfo("int64").max)
+                np.minimum.at(lowest, same, ids[owner[bare]])
+                names = string_hashes(data, starts[bare][first], span).view("int64")
+                yield pd.DataFrame({"name": names, "string": [x.tobytes() for x in found], "n": n, "doc": lowest})
+
+    strings = docs.mapInPandas(count_strings, "name long, string binary, n long, doc long").groupBy("name", "string")
+    often = strings.agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") >= least).toPandas()
+    names = often["name"].to_numpy("int64").view("uint64")
+    order = np.argsort(names)
+    known = np.frombuffer(b"".join(often["string"].iloc[order]), "uint8")
+    return Common(grams, names[order], known, often["doc"].to_numpy("int64")[order])
 
 
 def find_repeats(docs: DataFrame, span: int, part_bytes: int, common: int) -> DataFrame:
@@ -303,18 +312,68 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int, common: int) -> Da
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = zstandard.ZstdCompressor(level=3)
         for ids, texts, offsets in buffers(batches, span):
-            found, at, data, repeats = segments(ids, texts, offsets, span, shared.value)
+            found, *_, repeats = segments(ids, texts, offsets, span, shared.value)
             part = (found["gram"] % np.uint64(parts)).astype("int64")
             order = np.argsort(part, kind="stable")
             keys, first = np.unique(part[order], return_index=True)
             groups = np.split(order, first[1:]) if len(keys) else []
-            yield pd.DataFrame({
-                "part": keys, "segments": [packer.compress(packed_rows(found[g], parts)) for g in groups],
-                "data": [packer.compress(gather(data, at[g], found["size"][g]).tobytes()) for g in groups],
-            })
+            yield pd.DataFrame({"part": keys, "rows": [packer.compress(packed_rows(found[g])) for g in groups], "known": False})
             if len(repeats):  # found already: any task can pass them on
-                spans = packer.compress(repeats.to_numpy().tobytes())
-                yield pd.DataFrame({"part": [int(repeats["doc_id"].sum() % parts)], "segments": [spans], "data": [None]})
+                yield pd.DataFrame({"part": [int(repeats["doc_id"].sum() % parts)], "rows": [packer.compress(repeats.to_numpy().tobytes())], "known": True})
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Segments whose q-gram two documents share; and, without a q-gram, repeats that are known."""
+        unpack = zstandard.ZstdDecompressor().decompress
+        blobs: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for part, rows, known in batch.itertuples(index=False):
+                if known:
+                    spans = np.frombuffer(unpack(rows), "int64").reshape(-1, 3)
+                    yield pd.DataFrame({"doc_id": spans[:, 0], "gram": -1, "start": spans[:, 1], "size": spans[:, 2] - spans[:, 1]})
+                else:
+                    blobs.setdefault(part, []).append(rows)
+        for held in blobs.values():
+            rows = shared_rows(np.concatenate([unpacked_rows(unpack(x)) for x in held]))
+            yield pd.DataFrame({"doc_id": rows["doc"], "gram": rows["gram"].astype("int64"), "start": rows["start"], "size": rows["size"]})
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The shared segments with their texts, by part."""
+        packer = zstandard.ZstdCompressor(level=3)
+
+        def packed(rows: np.ndarray, texts: list[bytes]) -> pd.DataFrame:
+            data = np.frombuffer(b"".join(texts), "uint8")
+            begins = np.cumsum(rows["size"]) - rows["size"]
+            part = (rows["gram"] % np.uint64(parts)).astype("int64")
+            order = np.argsort(part, kind="stable")
+            keys, first = np.unique(part[order], return_index=True)
+            groups = np.split(order, first[1:])
+            return pd.DataFrame({
+                "part": keys, "rows": [packer.compress(packed_rows(rows[g])) for g in groups],
+                "data": [packer.compress(gather(data, begins[g], rows["size"][g]).tobytes()) for g in groups],
+            })
+
+        held, texts, size = [], [], 0
+        for batch in batches:
+            for doc_id, text, grams, starts, sizes in batch[["doc_id", "text", "grams", "starts", "sizes"]].itertuples(index=False):
+                known = grams < 0
+                if known.any():
+                    spans = np.stack([np.full(known.sum(), doc_id), starts[known], starts[known] + sizes[known]], axis=1)
+                    yield pd.DataFrame({"part": [int(doc_id % parts)], "rows": [packer.compress(spans.astype("int64").tobytes())], "data": [None]})
+                text = text.encode("utf-8", "surrogatepass")
+                inside = ~known & (starts + sizes <= len(text))
+                for at in np.array_split(np.flatnonzero(inside), 1 + int(sizes[inside].sum()) // (4 * BUFFER)):
+                    if not len(at):
+                        continue
+                    rows = np.zeros(len(at), SEGMENT)
+                    rows["gram"], rows["doc"], rows["start"], rows["size"] = grams[at], doc_id, starts[at], sizes[at]
+                    held.append(rows)
+                    texts += [text[i : i + n] for i, n in zip(starts[at].tolist(), sizes[at].tolist(), strict=True)]
+                    size += int(sizes[at].sum())
+                    if size >= 4 * BUFFER:
+                        yield packed(np.concatenate(held), texts)
+                        held, texts, size = [], [], 0
+        if held:
+            yield packed(np.concatenate(held), texts)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -327,10 +386,17 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int, common: int) -> Da
                     blobs.setdefault(part, []).append(tuple(blob))
         for held in blobs.values():
             rows = np.concatenate([unpacked_rows(unpack(x)) for x, _ in held])
-            yield repeated_spans(rows, np.frombuffer(b"".join(unpack(x) for _, x in held), "uint8"), span)
+            data = np.frombuffer(b"".join(unpack(x) for _, x in held), "uint8")
+            held.clear()
+            for some, texts in slices(rows, data):
+                yield repeated_spans(some, texts, span)
 
-    dealt = docs.mapInPandas(deal, "part long, segments binary, data binary").repartition(parts, "part")
-    return dealt.mapInPandas(search, "doc_id long, start long, end long")
+    dealt = docs.mapInPandas(deal, "part long, rows binary, known boolean").repartition(parts, "part")
+    matched = dealt.mapInPandas(match, "doc_id long, gram long, start long, size long").groupBy("doc_id").agg(
+        *[F.collect_list(name).alias(f"{name}s") for name in ("gram", "start", "size")]
+    )
+    sent = docs.join(matched, "doc_id").mapInPandas(send, "part long, rows binary, data binary").repartition(parts, "part")
+    return sent.mapInPandas(search, "doc_id long, start long, end long")
 
 
 def remove_repeats(
@@ -340,11 +406,12 @@ def remove_repeats(
 
     A byte goes if a string of ``span`` bytes (at least 16) over it also starts in a document with a smaller id. Strings are judged on
     the input, as UTF-8, and never cross documents. Null texts count as empty. Repeated rows share an id, so they
-    don't remove each other. Other columns are ignored; an empty table gives no rows.
+    don't remove each other. Rows without an id are left out. Other columns are ignored; an empty table gives no rows. Long texts are
+    searched in pieces that overlap.
     Strings found ``common`` times or more (in large tables, once in a million bytes) are looked up where they stand
     instead of being sent to one task, which doesn't change the result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     found = find_repeats(rows, span, part_bytes, common).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
