@@ -31,6 +31,8 @@ COUNTED = 4
 SORTED = 2 << 20
 #: Stands for the smallest hash of a string whose q-grams are all common.
 ALL_COMMON = np.uint64(2 ** (64 - PLACE_BITS) - 1)
+#: What is kept of a hash besides the part it is dealt to. Segments that then seem to share a q-gram are told apart by their texts.
+GRAM_KEPT = np.uint64(2**24 - 1)
 #: What is known of a segment: hash of its q-gram, document, first byte in the document, and length.
 SEGMENT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
@@ -314,6 +316,7 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int, common: int) -> Da
         for ids, texts, offsets in buffers(batches, span):
             found, *_, repeats = segments(ids, texts, offsets, span, shared.value)
             part = (found["gram"] % np.uint64(parts)).astype("int64")
+            found["gram"] = found["gram"] // np.uint64(parts) & GRAM_KEPT
             order = np.argsort(part, kind="stable")
             keys, first = np.unique(part[order], return_index=True)
             groups = np.split(order, first[1:]) if len(keys) else []
@@ -332,9 +335,9 @@ def find_repeats(docs: DataFrame, span: int, part_bytes: int, common: int) -> Da
                     yield pd.DataFrame({"doc_id": spans[:, 0], "gram": -1, "start": spans[:, 1], "size": spans[:, 2] - spans[:, 1]})
                 else:
                     blobs.setdefault(part, []).append(rows)
-        for held in blobs.values():
+        for part, held in blobs.items():
             rows = shared_rows(np.concatenate([unpacked_rows(unpack(x)) for x in held]))
-            yield pd.DataFrame({"doc_id": rows["doc"], "gram": rows["gram"].astype("int64"), "start": rows["start"], "size": rows["size"]})
+            yield pd.DataFrame({"doc_id": rows["doc"], "gram": rows["gram"].astype("int64") * parts + part, "start": rows["start"], "size": rows["size"]})
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The shared segments with their texts, by part."""
