@@ -44,6 +44,8 @@ def python_status(raw):
 CASES = [
     (POST, "valid"),
     ("  \t" + POST + "\r\n", "valid"),
+    (POST[:-1] + ',"lang":"de","lang":"en"}', "valid"),
+    (POST[:-1] + ',"text":null}', "missing_fields"),
     (POST + " x", "malformed"),
     (POST + POST, "malformed"),
     (POST + ',{"a":1}', "malformed"),

@@ -1,13 +1,15 @@
 """Streams over several micro-batches equal the batch jobs, also after a failure and a restart."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from helpers import SF, spark_bag
+from helpers import SF, as_bag, spark_bag
 from tidepool.jobs import feed, orders
 from tidepool.sources.tables import ORDER_REQUESTS, TWEET_LINES, read_table
 from tidepool.streaming import feed as live
@@ -117,3 +119,31 @@ def test_a_damaged_ledger_stops_the_numbering(spark, scratch):
         file.write("made-up damaged file")
     with pytest.raises(Exception):
         live_orders.ids_before(spark, f"{scratch}/ledger", 3)
+
+
+def test_sessions_do_not_depend_on_batches_or_restarts(spark, scratch):
+    # Made-up requests: pauses of exactly 30 minutes, redeliveries, ties and one busy trader, landed out of order.
+    pick, at, rows = random.Random(4), {}, []
+    for request in range(600):
+        trader = pick.choice([1, 1, 1, 2, 3, None])
+        pause = pick.choice([0, 60_000, 1_799_999, 1_800_000, 1_800_001, 4_000_000])
+        at[trader] = at.get(trader, dt.datetime(2026, 10, 5)) + dt.timedelta(milliseconds=pause)
+        rows.append((request, at[trader], None, 0, 1.0, "A", trader, 5))
+    expected = []
+    for trader in (1, 2, 3):
+        for when in (r[1] for r in rows if r[6] == trader):
+            if expected and expected[-1][0] == trader and when - expected[-1][2] <= dt.timedelta(minutes=30):
+                expected[-1] = (trader, expected[-1][1], when, expected[-1][3] + 1)
+            else:
+                expected.append((trader, when, when, 1))
+    landed = rows + pick.sample(rows, 80)
+    pick.shuffle(landed)
+    for part in range(3):
+        spark.createDataFrame(landed[part::3], ORDER_REQUESTS).coalesce(1).write.parquet(f"{scratch}/all/part{part}")
+    os.makedirs(f"{scratch}/in")
+    os.rename(f"{scratch}/all/part0", f"{scratch}/in/part0")
+    run(live_orders.start_sessions(stream_of(spark, f"{scratch}/in", ORDER_REQUESTS), f"{scratch}/out", f"{scratch}/ck"))
+    for part in (1, 2):
+        os.rename(f"{scratch}/all/part{part}", f"{scratch}/in/part{part}")
+    run(live_orders.start_sessions(stream_of(spark, f"{scratch}/in", ORDER_REQUESTS), f"{scratch}/out", f"{scratch}/ck"))
+    assert spark_bag(live_orders.latest_sessions(spark, f"{scratch}/out")) == as_bag(expected)

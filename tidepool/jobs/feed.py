@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import TRACK_KEYWORDS, text_preview as preview_of, words_of
 from tidepool.operators import records as rec
-from tidepool.operators import sketches, words
+from tidepool.operators import archive, influence, sketches, words
 from tidepool.plans.trending import run_trending
 from tidepool.session import run_folder
+from tidepool.sinks.keyed import KeyedTable
 from tidepool.sinks.tables import write_split
 from tidepool.sources.chunks import frame_records as frame
 from tidepool.sources.post_schema import post_schema
@@ -248,3 +249,18 @@ def account_share(spark: SparkSession, root: str) -> DataFrame:
         (F.col("posts") / F.col("_all_posts")).alias("post_share"),
         F.when(F.col("_all_words") > 0, F.col("words") / F.col("_all_words")).otherwise(F.lit(0.0)).alias("word_share"),
     )
+
+
+def account_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the feed with the number of accounts that link to them and their influence score."""
+    return influence.link_scores(influence.account_links(judged(spark, root)), run_folder(spark, "influence"))
+
+
+def post_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every post seen in the feed but deleted ones, from the archive table; other rejected lines are set aside."""
+    folder = run_folder(spark, "archive")
+    landed = judged(spark, root)
+    archive.other_rejects(landed).write.parquet(f"{folder}/quarantine")
+    table = KeyedTable(spark, f"{folder}/posts", archive.ARCHIVE, "id")
+    archive.archive_posts(landed, table, version=0)
+    return archive.archived_posts(table)

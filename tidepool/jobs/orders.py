@@ -193,6 +193,11 @@ def merge_executions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(stored_rows.schema).parquet(f"{folder}/executions").select("execution_id", "order_id", "execution_date", "quantity")
 
 
+def repair_executions(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fills after a repair; removed ones lie in the quarantine beside it (``judged/kept=false``)."""
+    return stored.repair_executions(order_log(spark, root), executions(spark, root), run_folder(spark, "repair"), run_clock())
+
+
 # Integer snippets.
 
 def filter_even(spark: SparkSession, root: str) -> DataFrame:

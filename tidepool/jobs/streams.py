@@ -91,6 +91,14 @@ def running_traded_quantity(spark: SparkSession, root: str) -> DataFrame:
     return totals.where(F.col("batch_id") == last).select("fills", "traded_quantity")
 
 
+def trader_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each trader's sessions of order requests, kept by a checkpointed stream."""
+    folder = run_folder(spark, "sessions")
+    stream = read_table_stream(spark, root, "order_requests", max_files_per_trigger=1)
+    _await(live_orders.start_sessions(stream, folder, f"{folder}/checkpoint"))
+    return live_orders.latest_sessions(spark, folder)
+
+
 def merge_streams(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "merged")
     samples = read_table_stream(spark, root, "tick_samples")

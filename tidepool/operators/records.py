@@ -56,9 +56,13 @@ def judge_records(
     accepts only ``}`` or ``,"key":...`` after the value, the other only ``]`` or ``,value``), so
     both parse exactly when the record is one JSON value; it is an object when it starts with ``{``.
 
+    An object may repeat a key; the last value counts. Spark refuses such objects unless the session allows them, so this switches
+    ``spark.sql.variant.allowDuplicateKeys`` on.
+
     Parse and verdict each run inside a one-element ``inline``: a generator is a barrier to filter
     push-down, so a later filter on ``status`` does not copy the parse into a second operator.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _trimmed(F.col(raw_col))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     parsed = df.select(

@@ -7,9 +7,12 @@ aggregation, so a trader or symbol holding a large share of rows is pre-summed i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.orders import fill_quantity
+from tidepool.operators.sequence import number_rows
+
 FILL_IDENTITY = ("order_id", "execution_date", "quantity")
 
 
@@ -141,3 +144,40 @@ def symbol_price_bars(order_log: DataFrame, executions: DataFrame) -> DataFrame:
         F.count("*").alias("trades"), volume.alias("volume"), (value.cast("double") / volume).alias("vwap"),
     )
     return bars.select("symbol", F.col("bar.start").alias("bar_start"), "open", "high", "low", "close", "trades", "volume", "vwap")
+
+
+def removed_executions(order_log: DataFrame, executions: DataFrame) -> DataFrame:
+    """Fills that a repair takes out, with ``reason``: ``replayed`` copies, else ``orphan`` fills of orders never logged."""
+    logged = order_log.select("order_id", F.lit(True).alias("logged"))
+    copied = F.col("execution_id") != F.col("original_execution_id")
+    tagged = with_original_id(executions).join(logged, "order_id", "left")
+    return tagged.select(*executions.columns, F.when(copied, "replayed").when(F.col("logged").isNull(), "orphan").alias("reason"))
+
+
+def missing_fills(order_log: DataFrame, kept: DataFrame, first_id: int, clock: Column, fills_per_order: int = 3) -> DataFrame:
+    """The fills that logged orders still lack, as stored rows with ids from ``first_id`` on in order of order_id.
+
+    Orders of fewer than ``fills_per_order`` units get none. A new fill is dated by ``clock``, or just after the latest of its order if that is later.
+    """
+    per_order = kept.groupBy("order_id").agg(F.count("*").alias("fills"), F.max("execution_date").alias("latest"))
+    fills = F.coalesce("fills", F.lit(0)).cast("int")
+    lacking = order_log.where(F.col("quantity") >= fills_per_order).select("order_id", "quantity").join(per_order, "order_id", "left").where(fills < fills_per_order)
+    new = lacking.select("order_id", "quantity", "latest", F.explode(F.sequence(fills, F.lit(fills_per_order - 1))).alias("fill_no"))
+    at = F.timestamp_micros(F.unix_micros(F.greatest(clock, "latest")) + F.col("fill_no") + 1)
+    rows = new.select("order_id", at.alias("execution_date"), fill_quantity(F.col("order_id"), F.col("fill_no"), F.col("quantity")).alias("quantity"), "fill_no")
+    return number_rows(rows, [F.col("order_id"), F.col("fill_no")], "execution_id", start=first_id).select("execution_id", "order_id", "execution_date", "quantity")
+
+
+def repair_executions(order_log: DataFrame, executions: DataFrame, folder: str, clock: Column) -> DataFrame:
+    """The stored fills without replayed copies and orphans, and with those that logged orders still lack.
+
+    Writes ``judged`` (all stored fills by reason, null for those that stay; the others are the quarantine) and ``added`` under ``folder``. Both
+    come from the stored tables alone, so a run after a failure writes them anew and adds no fill twice. Repairing the result changes nothing.
+    """
+    spark = executions.sparkSession
+    removed_executions(order_log, executions).withColumn("kept", F.col("reason").isNull()).write.mode("overwrite").partitionBy("kept").parquet(f"{folder}/judged")
+    judged = spark.read.schema("execution_id long, order_id long, execution_date timestamp, quantity int, reason string, kept boolean").parquet(f"{folder}/judged")
+    kept = judged.where("kept").select("execution_id", "order_id", "execution_date", "quantity")
+    first = (judged.agg(F.max("execution_id")).first()[0] or 0) + 1
+    missing_fills(order_log, kept, first, clock).write.mode("overwrite").parquet(f"{folder}/added")
+    return kept.unionByName(spark.read.schema(kept.schema).parquet(f"{folder}/added"))

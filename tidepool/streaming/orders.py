@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.plans.exchange import run_clock, run_order_batch
 from tidepool.session import read_if_written
+from tidepool.sinks.tables import write_batch
 
 
 def ids_before(spark: SparkSession, ledger: str, batch_id: int) -> int:
@@ -77,6 +78,42 @@ def start_running_totals(executions: DataFrame, out_dir: str, checkpoint: str, t
     )
 
 
+def start_sessions(
+    requests: DataFrame, out_dir: str, checkpoint: str, pause: str = "30 minutes", trigger: dict | None = None
+) -> StreamingQuery:
+    """Each trader's requests grouped into sessions parted by more than ``pause``; every batch replaces the table of all sessions.
+
+    The checkpoint keeps the request ids seen and, for each trader, the sessions with their counts. A request that arrives late joins the
+    session it belongs to, and makes one of two that it connects. Redeliveries count once, in whatever batch they come.
+    Sessions are summed within each task before rows are exchanged by trader, so a busy one sends few.
+    """
+    requests.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    once = requests.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
+    sessions = once.groupBy("user_id", F.session_window("received_at", pause).alias("session")).agg(
+        F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"), F.count("*").alias("requests")
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.drop("session"), f"{out_dir}/sessions", batch_id)
+
+    return (
+        sessions.writeStream.outputMode("complete")
+        .foreachBatch(store)
+        .option("checkpointLocation", f"{checkpoint}/sessions")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def latest_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All sessions as of the last batch."""
+    stored = read_if_written(spark, f"{out_dir}/sessions")
+    if stored is None:
+        return spark.createDataFrame([], "user_id int, session_start timestamp, session_end timestamp, requests long")
+    last = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def merged_kinds(samples: DataFrame, statuses: DataFrame) -> DataFrame:
     """Interleave samples and status notices into one stream with a ``kind`` tag, keeping duplicates."""
     tagged_samples = samples.select(F.lit("sample").alias("kind"), "current_time", "next_float")
