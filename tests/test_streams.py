@@ -51,25 +51,38 @@ def test_running_top_words_over_batches_equals_batch_job(spark, scratch):
         last_seen[r.word] = r["count"]
 
 
-def test_word_counts_resume_after_a_failure(spark, scratch):
+def failing(monkeypatch, owner, name, call):
+    """Let ``owner.name`` do its work and then fail, the ``call``-th time it is called."""
+    real, calls = getattr(owner, name), []
+
+    def broken(*args, **kwargs):
+        calls.append(1)
+        out = real(*args, **kwargs)
+        if len(calls) == call:
+            raise RuntimeError("stopped in the middle of a batch")
+        return out
+
+    monkeypatch.setattr(owner, name, broken)
+
+
+def test_word_counts_resume_after_a_failure(spark, scratch, monkeypatch):
     split_into_files(read_table(spark, SF, "tweet_lines"), f"{scratch}/in", 4, "line_id")
-    lines = stream_of(spark, f"{scratch}/in", TWEET_LINES)
+    failing(monkeypatch, live.KeyedTable, "merge", 3)
     with pytest.raises(StreamingQueryException):
-        run(live.start_word_count_log(lines, f"{scratch}/out", f"{scratch}/ck", fail_on_batch=2))
-    lines = stream_of(spark, f"{scratch}/in", TWEET_LINES)
-    run(live.start_word_count_log(lines, f"{scratch}/out", f"{scratch}/ck"))
+        run(live.start_word_counts(stream_of(spark, f"{scratch}/in", TWEET_LINES), f"{scratch}/out", f"{scratch}/ck"))
+    run(live.start_word_counts(stream_of(spark, f"{scratch}/in", TWEET_LINES), f"{scratch}/out", f"{scratch}/ck"))
+    table = live.word_count_table(spark, f"{scratch}/out")
     uninterrupted = feed._trending(spark, SF, "word", "counts")
-    assert spark_bag(live.current_counts(spark, f"{scratch}/out")) == spark_bag(uninterrupted)
+    assert spark_bag(table.read()) == spark_bag(uninterrupted) and table.version() == 3
 
 
-def test_order_stream_restart_leaves_no_gap(spark, scratch):
+def test_order_stream_restart_leaves_no_gap(spark, scratch, monkeypatch):
     split_into_files(read_table(spark, SF, "order_requests"), f"{scratch}/in", 3, "received_at")
     first = orders.order_log(spark, SF).agg(F.max("order_id")).collect()[0][0] + 1
-    stream = stream_of(spark, f"{scratch}/in", ORDER_REQUESTS)
+    failing(monkeypatch, live_orders, "run_order_batch", 2)
     with pytest.raises(StreamingQueryException):
-        run(live_orders.start_order_stream(stream, f"{scratch}/out", f"{scratch}/ck", first, fail_on_batch=1))
-    stream = stream_of(spark, f"{scratch}/in", ORDER_REQUESTS)
-    run(live_orders.start_order_stream(stream, f"{scratch}/out", f"{scratch}/ck", first))
+        run(live_orders.start_order_stream(stream_of(spark, f"{scratch}/in", ORDER_REQUESTS), f"{scratch}/out", f"{scratch}/ck", first))
+    run(live_orders.start_order_stream(stream_of(spark, f"{scratch}/in", ORDER_REQUESTS), f"{scratch}/out", f"{scratch}/ck", first))
     stored = spark.read.parquet(f"{scratch}/out/order_log").drop("batch_id")
     ids = [r.order_id for r in stored.select("order_id").collect()]
     assert sorted(ids) == list(range(first, first + len(ids)))
@@ -79,6 +92,17 @@ def test_order_stream_restart_leaves_no_gap(spark, scratch):
     assert executions.select("execution_id").distinct().count() == 3 * len(ids)
 
 
+def test_a_new_output_folder_reuses_no_order_id(spark, scratch):
+    parts = split_into_files(read_table(spark, SF, "order_requests").limit(400), f"{scratch}/all", 2, "received_at")
+    os.makedirs(f"{scratch}/in")
+    for part, out in zip(parts, ("old", "new"), strict=True):
+        os.rename(part, f"{scratch}/in/{os.path.basename(part)}")
+        run(live_orders.start_order_stream(stream_of(spark, f"{scratch}/in", ORDER_REQUESTS), f"{scratch}/{out}", f"{scratch}/ck", 10 if out == "old" else 1))
+    for table, key, start in (("order_log", "order_id", 10), ("executions", "execution_id", 1)):
+        ids = [r[0] for out in ("old", "new") for r in spark.read.parquet(f"{scratch}/{out}/{table}").select(key).collect()]
+        assert sorted(ids) == list(range(start, start + len(ids)))
+
+
 def test_landing_restart_reads_every_line_once(spark, scratch):
     parts = split_into_files(read_table(spark, SF, "tweet_lines"), f"{scratch}/all", 4, "line_id")
     os.makedirs(f"{scratch}/in")
@@ -112,13 +136,13 @@ def test_running_totals_restart_counts_each_fill_once(spark, scratch):
     assert totals.select("batch_id").distinct().count() == 3
 
 
-def test_a_damaged_ledger_stops_the_numbering(spark, scratch):
-    assert live_orders.ids_before(spark, f"{scratch}/none", 3) == 0
-    os.makedirs(f"{scratch}/ledger")
-    with open(f"{scratch}/ledger/part-0.parquet", "w") as file:
+def test_a_damaged_log_of_ids_stops_the_numbering(spark, scratch):
+    assert live_orders.first_ids(spark, f"{scratch}/none", 3, 7) == (7, 7)
+    os.makedirs(f"{scratch}/ids")
+    with open(f"{scratch}/ids/part-0.parquet", "w") as file:
         file.write("made-up damaged file")
     with pytest.raises(Exception):
-        live_orders.ids_before(spark, f"{scratch}/ledger", 3)
+        live_orders.first_ids(spark, f"{scratch}/ids", 3)
 
 
 def test_sessions_do_not_depend_on_batches_or_restarts(spark, scratch):

@@ -173,24 +173,18 @@ def chunk_record_validation(spark: SparkSession, root: str) -> DataFrame:
     The rejected records are stored as a quarantine table (conn_id, record_no, reason, raw) on the way.
     """
     folder = run_folder(spark, "chunk-validation")
-    j = judged_chunk_records(spark, root).persist()
-    try:
-        rec.rejected_records(j, ("conn_id", "record_no")).write.parquet(f"{folder}/quarantine")
-        per_conn = j.groupBy("conn_id").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("status") == rec.VALID, 1)).alias("valid"),
-            F.count(F.when(F.col("status") == rec.MALFORMED, 1)).alias("malformed"),
-            F.count(F.when(F.col("status") == rec.MISSING_FIELDS, 1)).alias("missing_fields"),
-            F.count(F.when(~F.col("terminated"), 1)).alias("unterminated"),
-        )
-        conns = chunks(spark, root).select("conn_id").distinct()
-        counts = ("records", "valid", "malformed", "missing_fields", "unterminated")
-        conns.join(per_conn, "conn_id", "left").select(
-            "conn_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
-        ).write.parquet(f"{folder}/per_connection")
-    finally:
-        j.unpersist()
-    return spark.read.parquet(f"{folder}/per_connection")
+    raw = F.when(F.col("status").isin(rec.MALFORMED, rec.MISSING_FIELDS), F.col("raw")).alias("raw")
+    found = judged_chunk_records(spark, root).select("conn_id", "record_no", "status", "terminated", raw)
+    found = write_split(found, f"{folder}/records", "status")
+    rec.rejected_records(found, ("conn_id", "record_no")).write.parquet(f"{folder}/quarantine")
+    per_conn = found.groupBy("conn_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (rec.VALID, rec.MALFORMED, rec.MISSING_FIELDS)],
+        F.count(F.when(~F.col("terminated"), 1)).alias("unterminated"),
+    )
+    conns = chunks(spark, root).select("conn_id").distinct()
+    counts = ("records", "valid", "malformed", "missing_fields", "unterminated")
+    return conns.join(per_conn, "conn_id", "left").select("conn_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def trending_words_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +205,7 @@ def rising_words(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     raw = F.when(F.col("status") != rec.VALID, F.col("raw")).alias("raw")
     found = judged(spark, root).where(F.col("status") != rec.BLANK).select("line_id", "received_at", "status", text, raw)
     lines_by_status = write_split(found, f"{run_folder(spark, 'rising-words')}/lines", "status")
-    day = F.window("received_at", "1 day")["start"].cast("date").alias("day")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")).alias("day")
     matched = words.keep_matching(lines_by_status.where(F.col("status") == rec.VALID)).select(day, "text")
     counts = words.exploded_words(matched, ("day",)).groupBy("day", "word").agg(F.count("*").alias("count"))
     return words.rising_counts(counts, n)

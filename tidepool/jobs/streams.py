@@ -50,8 +50,8 @@ def resume_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every word's count, kept by a checkpointed stream that a restart resumes."""
     folder = run_folder(spark, "word-counts")
     lines = read_table_stream(spark, root, "tweet_lines", max_files_per_trigger=1)
-    _await(live.start_word_count_log(lines, folder, f"{folder}/checkpoint"))
-    return live.current_counts(spark, folder)
+    _await(live.start_word_counts(lines, folder, f"{folder}/checkpoint"))
+    return live.word_count_table(spark, folder).read()
 
 
 def read_order_stream(spark: SparkSession, root: str) -> DataFrame:

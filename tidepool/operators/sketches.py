@@ -4,7 +4,7 @@ Frequent words use Misra-Gries summaries with ``k`` counters. A summary of ``N``
 under-counts any word by at most ``N / (k + 1)`` and never over-counts, and two summaries merge
 into one with the same guarantee (add the counters, subtract the (k+1)-th largest, keep the
 positive ones). Each task folds its words into one summary batch by batch, so its state is ``k``
-counters plus one Arrow batch; summaries then merge up a two-level tree, so no task ever holds
+counters plus one Arrow batch; summaries then merge up a tree with as many levels as their number needs, so no task ever holds
 more than ``fan_in * k`` counters.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.words import top_counts
+from tidepool.session import run_folder
 
 _SUMMARY_SCHEMA = "word string, count long"
 
@@ -48,11 +49,24 @@ def _fold_partition(k: int):
     return fold
 
 
-def _merge_group(k: int):
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        return merge_summaries(group["word"], group["count"], k)
+def merge_tree(summaries: DataFrame, k: int, fan_in: int = 32) -> DataFrame:
+    """One summary of at most ``k`` counters from those that each partition of ``summaries`` (word, count) holds.
 
-    return merge
+    Each level merges ``fan_in`` summaries at a time, until one is left.
+    """
+    spark = summaries.sparkSession
+    folder = run_folder(spark, "summaries")
+    summaries.withColumn("part", F.spark_partition_id().cast("long")).write.parquet(folder)
+    merged = spark.read.schema(f"{_SUMMARY_SCHEMA}, part long").parquet(folder)
+    left = (merged.agg(F.max("part")).first()[0] or 0) + 1
+
+    def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return merge_summaries(group["word"], group["count"], k).assign(part=key[0])
+
+    while left > 1:
+        merged = merged.withColumn("part", F.floor(F.col("part") / fan_in)).groupBy("part").applyInPandas(merge, merged.schema)
+        left = -(-left // fan_in)
+    return merged.select("word", "count")
 
 
 def frequent_words(words: DataFrame, k: int = 500, fan_in: int = 32) -> DataFrame:
@@ -62,10 +76,7 @@ def frequent_words(words: DataFrame, k: int = 500, fan_in: int = 32) -> DataFram
     N/(k+1) below the true count.
     """
     weighted = words.select("word", F.lit(1).cast("long").alias("count"))
-    per_task = weighted.mapInPandas(_fold_partition(k), _SUMMARY_SCHEMA)
-    grouped = per_task.withColumn("_group", F.floor(F.spark_partition_id() / fan_in))
-    level1 = grouped.groupBy("_group").applyInPandas(_merge_group(k), _SUMMARY_SCHEMA)
-    return level1.groupBy(F.lit(0).alias("_all")).applyInPandas(_merge_group(k), _SUMMARY_SCHEMA)
+    return merge_tree(weighted.mapInPandas(_fold_partition(k), _SUMMARY_SCHEMA), k, fan_in)
 
 
 def approx_top_words(words: DataFrame, k: int = 500) -> DataFrame:

@@ -1,9 +1,9 @@
 """The trending-words job: landed feed records to a top-15 leaderboard, with side outputs.
 
-One run judges every record once (the judged frame is persisted), writes the quarantine of
-rejected records with their reason, counts the words (or hashtags) of keyword-matched valid
+One run judges every record once and stores what later steps need by status: the text of valid posts, the raw record
+of rejected ones. From that table it writes the quarantine of rejected records with their reason, counts the words (or hashtags) of keyword-matched valid
 posts, writes the counts, the top 15, the stage counts and the display line, and prints the line.
-Record counts are gathered with ``observe`` on the quarantine write (a result stage, committed
+Record counts are gathered with ``observe`` on the write of that table (a result stage, committed
 once per task even after retries), so they cost no extra scan.
 """
 
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import TRACK_KEYWORDS
-from tidepool.operators.records import BLANK, MALFORMED, MISSING_FIELDS, VALID, rejected_records, valid_posts
+from tidepool.operators.records import BLANK, MALFORMED, MISSING_FIELDS, VALID, post_columns, rejected_records
 from tidepool.operators.words import exploded_hashtags, exploded_words, keep_matching, leaderboard, top_counts, unit_counts
+from tidepool.sinks.tables import write_split
 
 SUMMARY_COLUMNS = ("lines", "blank", "valid", "malformed", "missing_fields", "matched", "words")
 
@@ -49,24 +49,23 @@ def run_trending(
     ``summary`` (one row of stage counts) and ``leaderboard`` (one display line).
     """
     spark = judged.sparkSession
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = Observation("feed_records")
-        observed = judged.observe(
-            records,
-            F.count(F.lit(1)).alias("lines"),
-            *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (BLANK, VALID, MALFORMED, MISSING_FIELDS)],
-        )
-        rejected_records(observed, keys).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-
-        posts = keep_matching(valid_posts(judged, keys), keywords)
-        units = exploded_words(posts) if unit == "word" else exploded_hashtags(posts)
-        unit_counts(units, unit).write.mode("overwrite").parquet(f"{out_dir}/counts")
-        # Counted with an action of its own: an observation upstream of the count's shuffle could
-        # count twice if a lost executor made Spark re-run that stage.
-        matched = posts.count()
-    finally:
-        judged.unpersist()
+    valid, fields = F.col("status") == VALID, post_columns(F.col("post"))
+    held = [F.when(valid, fields[name]).alias(name) for name in (("text",) if unit == "word" else ("text", "hashtags"))]
+    raw = F.when(F.col("status").isin(MALFORMED, MISSING_FIELDS), F.col("raw")).alias("raw")
+    records = Observation("feed_records")
+    observed = judged.select(*keys, "status", *held, raw).observe(
+        records,
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (BLANK, VALID, MALFORMED, MISSING_FIELDS)],
+    )
+    stored = write_split(observed, f"{out_dir}/records", "status")
+    rejected_records(stored, keys).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    posts = keep_matching(stored.where(valid), keywords)
+    units = exploded_words(posts) if unit == "word" else exploded_hashtags(posts)
+    unit_counts(units, unit).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    # Counted with an action of its own: an observation upstream of the count's shuffle could
+    # count twice if a lost executor made Spark re-run that stage.
+    matched = posts.count()
 
     counts = spark.read.parquet(f"{out_dir}/counts")
     top = top_counts(counts, n, unit).persist()

@@ -80,12 +80,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema (columns cast to it)."""
-    df = spark.read.parquet(table_path(root, name))
-    schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Batch read of one table with its declared schema; nothing is inferred."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_table_stream(

@@ -12,14 +12,16 @@ restart overwrites its own output and the tables stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidepool.functions.text import TRACK_KEYWORDS
 from tidepool.operators.records import judge_records, rejected_records, valid_posts
 from tidepool.operators.words import exploded_hashtags, exploded_words, keep_matching, leaderboard, top_counts, unit_counts
-from tidepool.sinks.tables import write_batch
+from tidepool.sinks.keyed import KeyedTable
+from tidepool.sinks.tables import drain, write_batch
 from tidepool.session import read_if_written
 
 
@@ -66,7 +68,6 @@ def start_running_top(
     n: int = 15,
     trigger: dict | None = None,
     show: bool = True,
-    fail_on_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the live top-``n`` leaderboard; tables: ``updates``, ``leaderboards``, ``lines``."""
     counts = running_unit_counts(lines, unit)
@@ -75,8 +76,6 @@ def start_running_top(
 
     def emit(updates: DataFrame, batch_id: int) -> None:
         write_batch(updates.select(unit, "count"), f"{out_dir}/updates", batch_id)
-        if fail_on_batch is not None and batch_id == fail_on_batch:
-            raise RuntimeError(f"stopped in the middle of batch {batch_id}")
         changed = spark.read.parquet(f"{out_dir}/updates/batch_id={batch_id}")
         previous = _previous_board(spark, boards, batch_id, unit)
         candidates = changed if previous is None else changed.unionByName(previous)
@@ -104,16 +103,25 @@ def final_board(spark, out_dir: str) -> DataFrame:
     return boards.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def start_word_count_log(
-    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, fail_on_batch: int | None = None
-) -> StreamingQuery:
-    """Keep every word's running total: each batch writes the totals it changed to ``updates``."""
+WORD_COUNTS = StructType([StructField("word", StringType()), StructField("count", LongType())])
+
+
+def word_count_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table of every word's running total."""
+    return KeyedTable(spark, f"{out_dir}/counts", WORD_COUNTS, "word")
+
+
+def start_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every word's running total in ``word_count_table``: each batch replaces the totals it changed.
+
+    The table carries the number of the last batch merged, so a batch that is replayed after a restart isn't merged twice.
+    """
     counts = running_unit_counts(lines, "word")
+    table = word_count_table(lines.sparkSession, out_dir)
 
     def store(updates: DataFrame, batch_id: int) -> None:
-        write_batch(updates.select("word", "count"), f"{out_dir}/updates", batch_id)
-        if fail_on_batch is not None and batch_id == fail_on_batch:
-            raise RuntimeError(f"stopped after writing batch {batch_id}")
+        if not table.merge(updates.select("word", "count"), batch_id, lambda rows: latest_per_unit(rows, "word")):
+            drain(updates)  # a replayed batch must still run, as that brings its state up to date
 
     return (
         counts.writeStream.outputMode("update")
@@ -124,11 +132,6 @@ def start_word_count_log(
     )
 
 
-def current_counts(spark, out_dir: str) -> DataFrame:
-    """Each word's latest total across all stored batches."""
-    return latest_per_unit(spark.read.parquet(f"{out_dir}/updates"), "word")
-
-
 def start_landing(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy a stream into a Parquet table; the file sink's log makes each row land exactly once."""
     return (

@@ -1,10 +1,8 @@
 """Streaming order job: each micro-batch is numbered after all earlier ones, stored and split.
 
-The id offset of a batch is the stored maximum plus the valid rows of every earlier batch, read
-from a small ledger (one row per batch, written after the batch's tables). A batch replayed after
-a restart finds the same earlier entries, so it gets the same ids and overwrites its own output:
-no gap and no duplicate, whatever the batch sizes and restarts. The ledger lives beside the
-tables and must be kept or discarded together with the checkpoint.
+The ids that each batch took are logged beside the checkpoint, one row per batch, with the first id of the stream written before
+anything else. A batch replayed after a restart finds the same earlier rows, so it gets the same ids and overwrites its own
+output: no gap and no duplicate, whatever the batch sizes and restarts, and also if the output went to another folder in between.
 """
 
 from __future__ import annotations
@@ -18,39 +16,38 @@ from tidepool.session import read_if_written
 from tidepool.sinks.tables import write_batch
 
 
-def ids_before(spark: SparkSession, ledger: str, batch_id: int) -> int:
-    """Valid orders numbered by batches before ``batch_id``."""
-    entries = read_if_written(spark, ledger)
+_RANGES = "first bigint, numbered bigint"
+
+
+def _log_ids(spark: SparkSession, log: str, batch_id: int, first: int, numbered: int) -> None:
+    spark.createDataFrame([(first, numbered)], _RANGES).coalesce(1).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+
+def first_ids(spark: SparkSession, log: str, batch_id: int, first_id: int = 1) -> tuple[int, int]:
+    """The first id of the stream, and that of batch ``batch_id``. A stream without a log starts at ``first_id`` and keeps that."""
+    entries = read_if_written(spark, log)
     if entries is None:
-        return 0
-    total = entries.where(F.col("batch_id") < batch_id).agg(F.sum("numbered")).collect()[0][0]
-    return int(total or 0)
+        _log_ids(spark, log, -1, first_id, 0)
+        return first_id, first_id
+    earlier = entries.where(F.col("batch_id") < batch_id)
+    origin, numbered = earlier.agg(F.min("first"), F.sum("numbered")).first()
+    return origin, origin + numbered
 
 
 def start_order_stream(
-    requests: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    first_id: int,
-    fills: str = "store",
-    trigger: dict | None = None,
-    fail_on_batch: int | None = None,
+    requests: DataFrame, out_dir: str, checkpoint: str, first_id: int, fills: str = "store", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run the order job on every micro-batch of ``requests``; tables as in ``run_order_batch`` plus ``ledger``."""
+    """Run the order job on every micro-batch of ``requests``; tables as in ``run_order_batch``.
+
+    ``first_id`` counts when the stream starts for the first time; after that, the log of ids in ``checkpoint`` does.
+    """
     spark = requests.sparkSession
-    ledger = f"{out_dir}/ledger"
+    log = f"{checkpoint}/ids"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        start = first_id + ids_before(spark, ledger, batch_id)
-        run = run_order_batch(
-            batch, out_dir, start, batch_id=batch_id, clock=run_clock(), fills=fills, id_origin=first_id
-        )
-        if fail_on_batch is not None and batch_id == fail_on_batch:
-            raise RuntimeError(f"stopped after storing batch {batch_id}")
-        numbered = run.stages["numbered"]
-        spark.createDataFrame([(numbered,)], "numbered bigint").write.mode("overwrite").parquet(
-            f"{ledger}/batch_id={batch_id}"
-        )
+        origin, start = first_ids(spark, log, batch_id, first_id)
+        run = run_order_batch(batch, out_dir, start, batch_id=batch_id, clock=run_clock(), fills=fills, id_origin=origin)
+        _log_ids(spark, log, batch_id, start, run.stages["numbered"])
 
     return (
         requests.writeStream.foreachBatch(process)
