@@ -14,29 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.words import WordCache, load_tokenizer, spaced_words, without_marks
+from tidepool.operators.sketches import merge_summaries, merge_tree
 
-#: Characters of text whose words a task counts before it passes the counts on, so that they fit its memory.
-COUNTED_TEXT = 16 << 20
+#: Counters that a task keeps beyond the words asked for, so that the last of these are still counted well.
+SPARE = 1_000
 
 
 def frequent_words(docs: DataFrame, text_col: str, words: int) -> list[str]:
-    """The most frequent words of all ``docs``; at most ``words`` of them."""
+    """The most frequent words of all ``docs``; at most ``words`` of them.
+
+    Words aren't exchanged: each task keeps a summary with a fixed number of counters, and the summaries are merged a few at a time. A word
+    found more than once in ``words`` + ``SPARE`` words is never missed.
+    """
     rows = docs.select(F.col(text_col).alias("text")).where("text is not null")
+    room = words + SPARE
+
+    def summary(counts: Counter) -> pd.DataFrame:
+        return merge_summaries(pd.Series(list(counts.keys()), dtype=object), pd.Series(list(counts.values()), dtype="int64"), room)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
-        size = 0
         for batch in batches:
             for text in batch["text"]:
                 counts.update(spaced_words(text))
-                size += len(text)
-                if size >= COUNTED_TEXT:
-                    yield pd.DataFrame(counts.items(), columns=["word", "n"])
-                    counts, size = Counter(), 0
-        yield pd.DataFrame(counts.items(), columns=["word", "n"])
-
-    sums = rows.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in sums.orderBy(F.desc("n"), "word").limit(words).collect()]
+                if len(counts) > 6 * room:
+                    kept = summary(counts)
+                    counts = Counter(dict(zip(kept["word"], kept["count"].tolist(), strict=True)))
+        yield summary(counts)
+
+    merged = merge_tree(rows.mapInPandas(count, "word string, count long"), room, fan_in=8)
+    return [row["word"] for row in merged.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
 def token_counts(
