@@ -119,7 +119,10 @@ def strings_at(data: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
 
 def string_hashes(data: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
     """A hash of the ``span`` bytes from each position in ``at``."""
-    words, found = words_at(data), np.zeros(len(at), "uint64")
+    found = np.zeros(len(at), "uint64")
+    if not len(at):
+        return found
+    words = words_at(data)
     for shift in (*range(0, span - 8, 8), span - 8):
         found = (found ^ words[at + shift]) * np.uint64(0x9E3779B97F4A7C15)
         found ^= found >> np.uint64(32)
