@@ -3,7 +3,7 @@
 * ``write_batch`` stores one batch as the folder ``batch_id=<n>`` of a table; writing the same
   batch again replaces that folder, so a replay after a failure adds no copies.
 * ``write_pooled`` spreads rows over ``writers`` output streams (folders ``writer=<w>``), each row
-  going to exactly one, chosen by a hash of its key; every task still writes in parallel.
+  going to exactly one, chosen by a hash of its key; so at most ``writers`` tasks write at once.
 * ``merge_by_key`` upserts new rows into a table kept in key blocks (``key_block=<b>``): only the
   blocks that new rows touch are rewritten, via dynamic partition overwrite.
 """
@@ -36,11 +36,6 @@ def write_pooled(df: DataFrame, table: str, keys: list[Column], writers: int = 5
     df.withColumn("writer", writer_of(keys, writers)).repartition(writers, "writer").write.mode("overwrite").parquet(table)
 
 
-def write_jdbc_pooled(df: DataFrame, url: str, table: str, writers: int = 5, properties: dict | None = None) -> None:
-    """Append to a JDBC table over at most ``writers`` connections (at-least-once on replay)."""
-    df.write.option("numPartitions", writers).jdbc(url, table, mode="append", properties=properties or {})
-
-
 def key_block(key: Column, block_size: int) -> Column:
     return F.floor(key / block_size).cast("long")
 
@@ -76,8 +71,3 @@ def merge_by_key(new_rows: DataFrame, table: str, schema: StructType, key: str,
 def drain(df: DataFrame) -> None:
     """Run a branch to the end and discard its rows (the ``noop`` sink)."""
     df.write.format("noop").mode("overwrite").save()
-
-
-def show_rows(df: DataFrame, n: int = 20) -> None:
-    """Print rows to the console, as a console sink does for a stream."""
-    df.show(n, truncate=False)
