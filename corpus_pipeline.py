@@ -17,8 +17,11 @@ from tidepool.session import run_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scores = quality.quality_scores(docs, table(spark, root, "labels"), run_folder(spark, "stage-quality"))
+    """Documents that the quality classifier accepts. Without any quality label there is nothing to learn from, and all stay."""
+    labels = table(spark, root, "labels")
+    if labels.where("quality IS NOT NULL").isEmpty():
+        return docs
+    scores = quality.quality_scores(docs, labels, run_folder(spark, "stage-quality"))
     return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -14,3 +14,9 @@ def test_each_stage_keeps_clean_documents(spark, scratch):
         docs = spark.read.parquet(f"{scratch}/{i}")
         left.append(docs.count())
     assert left == sorted(left, reverse=True) and left[-1] > 0.5 * left[0] and docs.where("size(ids) = 0").count() == 0
+
+
+def test_all_documents_stay_without_labels(spark, run_dir):
+    spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{run_dir}/labels.parquet")
+    docs = spark.createDataFrame([(1, "a b", "clash"), (2, None, None), (2, None, None)], "doc_id long, text string, score string")
+    assert sorted(corpus_pipeline.good_documents(spark, docs, run_dir).collect(), key=str) == sorted(docs.collect(), key=str)
