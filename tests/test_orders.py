@@ -1,4 +1,4 @@
-"""Order operators: the reference scenario, edge cases, and gapless numbering under any partitioning."""
+"""Order operators: an order sent twice, edge cases, and gapless numbering under any partitioning."""
 
 import datetime as dt
 
