@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import SF
+from helpers import SF, spark_bag
 from tidepool.functions.orders import to_price
 from tidepool.jobs import orders as jobs
 from tidepool.operators import orders as ops
@@ -110,6 +110,7 @@ def test_merge_executions_keys_follow_stored_maximum(spark):
     new = merged.where(F.col("execution_id") > top)
     n_new = new.count()
     assert merged.count() == stored.count() + n_new
+    assert spark_bag(merged.where(F.col("execution_id") <= top)) == spark_bag(stored.select(merged.columns))
     assert sorted(r.execution_id for r in new.collect()) == list(range(top + 1, top + 1 + n_new))
 
 

@@ -1,9 +1,8 @@
-"""Batch writes and key merges are idempotent: replaying them leaves the table unchanged."""
+"""Batch writes are idempotent, and pooled ones store each row once."""
 
 from pyspark.sql import functions as F
 
-from helpers import spark_bag
-from tidepool.sinks.tables import merge_by_key, write_batch, write_keyed, write_pooled
+from tidepool.sinks.tables import write_batch, write_pooled
 
 
 def test_replayed_batch_replaces_its_rows(spark, scratch):
@@ -14,17 +13,6 @@ def test_replayed_batch_replaces_its_rows(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 4
 
 
-def test_merge_by_key_replaces_inserts_and_repeats(spark, scratch):
-    stored = spark.createDataFrame([(1, "a"), (2, "b"), (250_000, "z")], "k long, v string")
-    write_keyed(stored, f"{scratch}/t", "k")
-    new = spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string")
-    merge_by_key(new, f"{scratch}/t", new.schema, "k", f"{scratch}/s1")
-    once = spark_bag(spark.read.parquet(f"{scratch}/t").select("k", "v"))
-    merge_by_key(new, f"{scratch}/t", new.schema, "k", f"{scratch}/s2")
-    twice = spark_bag(spark.read.parquet(f"{scratch}/t").select("k", "v"))
-    assert once == twice == sorted([(1, "a"), (2, "B"), (3, "c"), (250_000, "z")], key=repr)
-
-
 def test_pooled_write_sends_each_row_to_one_writer(spark, scratch):
     df = spark.range(1000).withColumn("fill_no", F.lit(0))
     write_pooled(df, f"{scratch}/p", [F.col("id"), F.col("fill_no")], writers=5)

@@ -12,7 +12,8 @@ from tidepool.operators import orders as ops
 from tidepool.operators import stored
 from tidepool.plans.exchange import next_order_id, run_clock, run_order_batch
 from tidepool.session import run_folder
-from tidepool.sinks.tables import merge_by_key, write_batch, write_keyed, write_split
+from tidepool.sinks.keyed import KeyedTable
+from tidepool.sinks.tables import write_batch, write_split
 from tidepool.sources.tables import read_table
 
 
@@ -172,25 +173,25 @@ def upsert_order_log(spark: SparkSession, root: str) -> DataFrame:
     """Merge a run's new order-log rows into (a copy of) the stored log by order_id, twice."""
     folder = run_folder(spark, "upsert")
     log = order_log(spark, root)
-    write_keyed(log, f"{folder}/order_log", "order_id")
+    table = KeyedTable(spark, f"{folder}/order_log", log.schema, "order_id", ordered=True)
+    table.upsert(log, 0)
     run = run_order_batch(requests(spark, root), f"{folder}/run", next_order_id(log))
-    new_rows = run.batch(spark, "order_log")
-    for attempt in range(2):
-        merge_by_key(new_rows, f"{folder}/order_log", log.schema, "order_id", f"{folder}/staging-{attempt}")
-    return spark.read.schema(log.schema).parquet(f"{folder}/order_log").select(*ops.ORDER_LOG_COLUMNS)
+    for version in (1, 2):
+        table.upsert(run.batch(spark, "order_log"), version)
+    return table.read().select(*ops.ORDER_LOG_COLUMNS)
 
 
 def merge_executions(spark: SparkSession, root: str) -> DataFrame:
     """Merge a run's executions (keys above the stored maximum) into (a copy of) the stored table, twice."""
     folder = run_folder(spark, "merge-executions")
-    stored_rows = executions(spark, root)
-    base = int(stored_rows.agg(F.max("execution_id")).collect()[0][0] or 0)
-    write_keyed(stored_rows, f"{folder}/executions", "execution_id")
+    fills = executions(spark, root)
+    table = KeyedTable(spark, f"{folder}/executions", fills.schema, "execution_id", ordered=True)
+    table.upsert(fills, 0)
+    base = int(fills.agg(F.max("execution_id")).first()[0] or 0)
     run = run_order_batch(requests(spark, root), f"{folder}/run", next_order_id(order_log(spark, root)), execution_base=base)
-    new_rows = run.batch(spark, "executions")
-    for attempt in range(2):
-        merge_by_key(new_rows, f"{folder}/executions", stored_rows.schema, "execution_id", f"{folder}/staging-{attempt}")
-    return spark.read.schema(stored_rows.schema).parquet(f"{folder}/executions").select("execution_id", "order_id", "execution_date", "quantity")
+    for version in (1, 2):
+        table.upsert(run.batch(spark, "executions"), version)
+    return table.read()
 
 
 def repair_executions(spark: SparkSession, root: str) -> DataFrame:

@@ -4,15 +4,12 @@
   batch again replaces that folder, so a replay after a failure adds no copies.
 * ``write_pooled`` spreads rows over ``writers`` output streams (folders ``writer=<w>``), each row
   going to exactly one, chosen by a hash of its key; so at most ``writers`` tasks write at once.
-* ``merge_by_key`` upserts new rows into a table kept in key blocks (``key_block=<b>``): only the
-  blocks that new rows touch are rewritten, via dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
@@ -36,38 +33,6 @@ def write_pooled(df: DataFrame, table: str, keys: list[Column], writers: int = 5
     df.withColumn("writer", writer_of(keys, writers)).repartition(writers, "writer").write.mode("overwrite").parquet(table)
 
 
-def key_block(key: Column, block_size: int) -> Column:
-    return F.floor(key / block_size).cast("long")
-
-
-def write_keyed(df: DataFrame, table: str, key: str, block_size: int = 100_000) -> None:
-    """Write a table partitioned into key blocks, ready for ``merge_by_key``."""
-    blocks = df.withColumn("key_block", key_block(F.col(key), block_size)).repartition("key_block")
-    blocks.write.mode("overwrite").partitionBy("key_block").parquet(table)
-
-
-def merge_by_key(new_rows: DataFrame, table: str, schema: StructType, key: str, staging: str, block_size: int = 100_000) -> None:
-    """Upsert ``new_rows`` into ``table`` by ``key``: a new row replaces a stored one, others are inserted.
-
-    ``schema`` holds the table's columns without key_block, so that a table without rows can be read too.
-
-    The merged content of the touched blocks is first written to ``staging`` (a table cannot be
-    overwritten while it is being read), then swapped in with dynamic partition overwrite.
-    Merging the same rows again rewrites the same blocks with the same content.
-    """
-    spark = new_rows.sparkSession
-    incoming = new_rows.withColumn("key_block", key_block(F.col(key), block_size))
-    stored_schema = StructType([*schema, StructField("key_block", LongType())])
-    stored = spark.read.schema(stored_schema).parquet(table)
-    touched = incoming.select("key_block").distinct()
-    kept = stored.join(touched, "key_block", "left_semi").join(incoming.select(key), key, "left_anti")
-    merged = kept.unionByName(incoming.select(*stored.columns))
-    merged.repartition("key_block").write.mode("overwrite").partitionBy("key_block").parquet(staging)
-    spark.read.schema(stored_schema).parquet(staging).repartition("key_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "key_block"
-    ).parquet(table)
-
-
 def drain(df: DataFrame) -> None:
     """Run a branch to the end and discard its rows (the ``noop`` sink)."""
     df.write.format("noop").mode("overwrite").save()
