@@ -68,6 +68,9 @@ CASES = [
     (feed.rising_words, feed_sql.RISING_WORDS_SQL),
     (orders.symbol_price_bars, orders_sql.SYMBOL_PRICE_BARS_SQL),
     (orders.resubmitted_orders, orders_sql.RESUBMITTED_ORDERS_SQL),
+    (feed.feed_outages, feed_sql.FEED_OUTAGES_SQL),
+    (orders.order_market_price, orders_sql.ORDER_MARKET_PRICE_SQL),
+    (streams.trade_tape, orders_sql.TRADE_TAPE_SQL),
     (feed.account_share, feed_sql.ACCOUNT_SHARE_SQL),
 ]
 

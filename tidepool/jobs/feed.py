@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import TRACK_KEYWORDS, text_preview as preview_of, words_of
 from tidepool.operators import records as rec
-from tidepool.operators import archive, influence, sketches, words
+from tidepool.operators import archive, influence, outages, sketches, threads, words
 from tidepool.plans.trending import run_trending
 from tidepool.session import run_folder
 from tidepool.sinks.keyed import KeyedTable
@@ -258,3 +258,13 @@ def post_archive(spark: SparkSession, root: str) -> DataFrame:
     table = KeyedTable(spark, f"{folder}/posts", archive.ARCHIVE, "id")
     archive.archive_posts(landed, table, version=0)
     return archive.archived_posts(table)
+
+
+def conversation_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Every post with the post that started its thread and how many steps lie between them."""
+    return threads.conversation_threads(threads.post_parents(judged(spark, root)), run_folder(spark, "threads"))
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of more than 90 seconds in which no connection brought anything."""
+    return outages.feed_outages(read_table(spark, root, "feed_chunks"))

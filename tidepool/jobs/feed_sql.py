@@ -204,3 +204,11 @@ rises AS (
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY gain DESC, word) AS INTEGER) AS rank, word, count, previous_count,
        CAST(gain AS DOUBLE) / (CAST(total AS DOUBLE) * previous_total) AS rise
 FROM rises WHERE gain > 0 QUALIFY rank <= 15"""
+
+FEED_OUTAGES_SQL = """
+WITH pairs AS (
+  SELECT lag(received_at) OVER w AS outage_start, received_at AS outage_end, conn_id IS DISTINCT FROM lag(conn_id) OVER w AS reconnected
+  FROM feed_chunks WHERE received_at IS NOT NULL WINDOW w AS (ORDER BY received_at, chunk_id)
+)
+SELECT outage_start, outage_end, (epoch_us(outage_end) - epoch_us(outage_start)) // 1000 AS duration_ms, reconnected
+FROM pairs WHERE epoch_us(outage_end) - epoch_us(outage_start) > 90000000"""

@@ -243,6 +243,11 @@ def symbol_price_bars(spark: SparkSession, root: str) -> DataFrame:
     return stored.symbol_price_bars(order_log(spark, root), executions(spark, root))
 
 
+def order_market_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged order's price against the last trade of its symbol before it."""
+    return stored.order_market_price(order_log(spark, root), executions(spark, root))
+
+
 def order_totals_by_user(spark: SparkSession, root: str) -> DataFrame:
     return stored.order_totals_by_user(order_log(spark, root), executions(spark, root))
 

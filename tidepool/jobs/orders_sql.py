@@ -181,3 +181,18 @@ tagged AS (
 )
 SELECT request_id, original_request_id, user_id, epoch_ms(received_at) - epoch_ms(original_at) AS delay_ms
 FROM tagged WHERE request_id != original_request_id"""
+
+ORDER_MARKET_PRICE_SQL = "WITH " + _ORIGINALS.strip() + """,
+trades AS (
+  SELECT symbol, d.execution_date AS traded_at, arg_max(execution_price, execution_id) AS market_price
+  FROM dedup d JOIN order_log l USING (order_id)
+  WHERE d.quantity > 0 AND d.execution_date IS NOT NULL AND execution_price IS NOT NULL AND symbol IS NOT NULL
+  GROUP BY ALL
+)
+SELECT order_id, market_price, traded_at, execution_price - market_price AS difference
+FROM order_log l ASOF LEFT JOIN trades t ON l.symbol = t.symbol AND l.execution_date > t.traded_at
+WHERE execution_date IS NOT NULL AND execution_price IS NOT NULL AND l.symbol IS NOT NULL"""
+
+TRADE_TAPE_SQL = """
+SELECT f.*, symbol, execution_price AS price
+FROM (SELECT DISTINCT order_id, execution_date, quantity FROM order_executions) f JOIN (SELECT DISTINCT ON (order_id) * FROM order_log) USING (order_id)"""

@@ -99,6 +99,14 @@ def trader_sessions(spark: SparkSession, root: str) -> DataFrame:
     return live_orders.latest_sessions(spark, folder)
 
 
+def trade_tape(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored fill with its order's symbol and price, joined as both tables are streamed."""
+    folder = run_folder(spark, "trade-tape")
+    log, fills = (read_table_stream(spark, root, name, max_files_per_trigger=1) for name in ("order_log", "order_executions"))
+    _await(live_orders.start_trade_tape(log, fills, folder, f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/trades")
+
+
 def merge_streams(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "merged")
     samples = read_table_stream(spark, root, "tick_samples")

@@ -9,6 +9,10 @@ range, and each row adds its place.
 are cut into blocks, each block is summed on its own, block offsets are prefix-summed over the
 (much smaller) block table, and each row adds the sum of the rows before it in its block. No
 task holds more than one block of a key, however large the key.
+
+``latest_before`` finds, for each row, the latest value among the rows of its key before it. Rows lie in ranges as for
+``number_rows``, so a key that fills many ranges is searched by many tasks. What a key brings into a range from earlier ones
+is known from the last value of each range.
 """
 
 from __future__ import annotations
@@ -19,6 +23,17 @@ from pyspark.sql import functions as F
 from tidepool.session import run_folder
 
 
+def _placed_in_order(df: DataFrame, order: list[Column], num_buckets: int | None = None) -> DataFrame:
+    """``df`` stored in ranges of ``order``, with its range and its place in that (``_range``, ``_row``: 0, 1, 2, ...)."""
+    ranges = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
+    place = F.monotonically_increasing_id()  # the partition, then 33 bits for the row in it
+    placed = ranges.sortWithinPartitions(*order).withColumn("_place", place)
+    folder = run_folder(df.sparkSession, "ordered")
+    placed.write.parquet(folder)
+    stored = df.sparkSession.read.schema(placed.schema).parquet(folder)
+    return stored.withColumns({"_range": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND((1 << 33) - 1)}).drop("_place")
+
+
 def number_rows(
     df: DataFrame, order: list[Column], out_col: str = "row_no", start: int | Column = 1, num_buckets: int | None = None
 ) -> DataFrame:
@@ -27,20 +42,28 @@ def number_rows(
     Rows tied on the whole order are numbered in an arbitrary order among themselves, so the order
     should be unique or ties should be interchangeable copies.
     """
-    spark = df.sparkSession
-    ranges = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
-    place = F.monotonically_increasing_id()  # the partition, then 33 bits for the row in it
-    placed = ranges.sortWithinPartitions(*order).withColumn("_place", place)
-    folder = run_folder(spark, "numbered")
-    placed.write.parquet(folder)
-    stored = spark.read.schema(placed.schema).parquet(folder).withColumn("_range", F.shiftright("_place", 33))
+    stored = _placed_in_order(df, order, num_buckets)
     sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    row = F.col("_place").bitwiseAND((1 << 33) - 1)
-    numbered = stored.join(F.broadcast(offsets), "_range").withColumn(out_col, (start_col + F.col("_offset") + row).cast("long"))
-    return numbered.drop("_place", "_range", "_offset")
+    numbered = stored.join(F.broadcast(offsets), "_range").withColumn(out_col, (start_col + F.col("_offset") + F.col("_row")).cast("long"))
+    return numbered.drop("_range", "_row", "_offset")
+
+
+def latest_before(df: DataFrame, keys: list[str], order: list[Column], value: Column, out_col: str, num_buckets: int | None = None) -> DataFrame:
+    """Add ``out_col``: the last ``value`` that is not null among the rows before this one with the same ``keys``, else null.
+
+    ``order`` ranks the rows of a key. Keys must not be null; without keys, all rows form one sequence.
+    """
+    stored = _placed_in_order(df.withColumn("_value", value), [*map(F.col, keys), *order], num_buckets)
+    earlier = (Window.unboundedPreceding, -1)
+    within = F.last("_value", ignorenulls=True).over(Window.partitionBy("_range", *keys).orderBy("_row").rowsBetween(*earlier))
+    ends = stored.groupBy("_range", *keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_row"))).alias("_end"))
+    brought = ends.withColumn("_brought", F.last("_end", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("_range").rowsBetween(*earlier)))
+    brought = brought.where("_brought IS NOT NULL").drop("_end")  # one row for each range at most: only its first key began before it
+    found = stored.withColumn("_within", within).join(F.broadcast(brought), ["_range", *keys], "left")
+    return found.withColumn(out_col, F.coalesce("_within", "_brought")).drop("_range", "_row", "_value", "_within", "_brought")
 
 
 def running_total(

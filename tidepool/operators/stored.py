@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.orders import fill_quantity
-from tidepool.operators.sequence import number_rows
+from tidepool.operators.sequence import latest_before, number_rows
 
 FILL_IDENTITY = ("order_id", "execution_date", "quantity")
 
@@ -128,15 +128,19 @@ def traded_quantity_deduplicated(executions: DataFrame) -> DataFrame:
     )
 
 
-def symbol_price_bars(order_log: DataFrame, executions: DataFrame) -> DataFrame:
-    """Hourly bars (UTC) per symbol: open, high, low, close, trades, volume and volume-weighted price.
+def trades_of(order_log: DataFrame, executions: DataFrame) -> DataFrame:
+    """Fills with a time and a quantity above 0, with the symbol and price of their logged order.
 
-    A trade is a fill with a time and a quantity above 0, made at the price of its logged order. Replayed copies don't
-    count, nor do fills of orders without a price or symbol.
+    Replayed copies don't count, nor do fills of orders without a price or symbol.
     """
     fills = deduplicated_executions(executions.where("quantity > 0 AND execution_date IS NOT NULL"))
     priced = order_log.where("execution_price IS NOT NULL AND symbol IS NOT NULL").select("order_id", "symbol", "execution_price")
-    trades = fills.join(priced, "order_id")
+    return fills.join(priced, "order_id")
+
+
+def symbol_price_bars(order_log: DataFrame, executions: DataFrame) -> DataFrame:
+    """Hourly bars (UTC) of the trades per symbol: open, high, low, close, trades, volume and volume-weighted price."""
+    trades = trades_of(order_log, executions)
     price, order = F.col("execution_price"), F.struct("execution_date", "execution_id")
     value, volume = F.sum(price * F.col("quantity")), F.sum("quantity")
     bars = trades.groupBy("symbol", F.window("execution_date", "1 hour").alias("bar")).agg(
@@ -181,3 +185,20 @@ def repair_executions(order_log: DataFrame, executions: DataFrame, folder: str,
     first = (judged.agg(F.max("execution_id")).first()[0] or 0) + 1
     missing_fills(order_log, kept, first, clock).write.mode("overwrite").parquet(f"{folder}/added")
     return kept.unionByName(spark.read.schema(kept.schema).parquet(f"{folder}/added"))
+
+
+def order_market_price(order_log: DataFrame, executions: DataFrame) -> DataFrame:
+    """order_id, market_price, traded_at, difference: each order's price against the last trade of its symbol before it was created.
+
+    Of trades at the same time the one with the largest execution_id counts. Orders without a time, price or symbol are left out;
+    those without an earlier trade have nulls.
+    """
+    trades = trades_of(order_log, executions).select(
+        "symbol", F.col("execution_date").alias("at"), "execution_id", F.struct(F.col("execution_price").alias("price"), F.col("execution_date").alias("at")).alias("trade"))
+    priced = order_log.where("execution_date IS NOT NULL AND execution_price IS NOT NULL AND symbol IS NOT NULL")
+    orders = priced.select("symbol", F.col("execution_date").alias("at"), "order_id", "execution_price")
+    events = orders.unionByName(trades, allowMissingColumns=True)
+    order = [F.col("at"), F.col("trade").isNotNull(), F.col("execution_id")]  # an order goes before trades made at its own time
+    found = latest_before(events, ["symbol"], order, F.col("trade"), "market").where("trade IS NULL")
+    return found.select(
+        "order_id", F.col("market.price").alias("market_price"), F.col("market.at").alias("traded_at"), (F.col("execution_price") - F.col("market.price")).alias("difference"))

@@ -118,3 +118,22 @@ def merged_kinds(samples: DataFrame, statuses: DataFrame) -> DataFrame:
     return tagged_samples.unionByName(tagged_statuses, allowMissingColumns=True).select(
         "kind", "current_time", "next_float", "text"
     )
+
+
+def start_trade_tape(
+    order_log: DataFrame, executions: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write each fill with its order's symbol and price to the table ``trades``, in the micro-batch in which the later of both arrives.
+
+    Orders and fills wait for each other in the checkpointed state, however long it takes, and replayed copies of either count once. The file
+    sink's log makes each trade appear once, also after a restart.
+    """
+    orders = order_log.selectExpr("order_id", "symbol", "execution_price AS price").dropDuplicates(["order_id"])
+    fills = executions.select("order_id", "execution_date", "quantity").dropDuplicates(["order_id", "execution_date", "quantity"])
+    return (
+        fills.join(orders, "order_id").writeStream.format("parquet")
+        .option("path", f"{out_dir}/trades")
+        .option("checkpointLocation", f"{checkpoint}/trades")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
