@@ -62,6 +62,24 @@ class Splitter:
         return sorted(k for k in (whole_hashes if step >= ID_SPAN else keys | whole_hashes) if self.low < k <= self.high)
 
 
+def count_below(rows: DataFrame, keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Exact bytes and rows of ``rows`` (hash, id, size) below each of the sorted ``keys``."""
+    def histogram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sizes, counts = np.zeros(len(keys) + 1, "int64"), np.zeros(len(keys) + 1, "int64")
+        for batch in batches:
+            bins = keys_below(_unsigned(batch["hash"]), _unsigned(batch["id"]), keys)
+            np.add.at(sizes, bins, batch["size"].to_numpy("int64"))
+            counts += np.bincount(bins, minlength=len(counts))
+        full = np.flatnonzero(counts)
+        yield pd.DataFrame({"bin": full, "size": sizes[full], "rows": counts[full]})
+
+    bins = rows.mapInPandas(histogram, "bin long, size long, rows long").groupBy("bin").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows"))
+    sizes, counts = np.zeros(len(keys) + 1, "int64"), np.zeros(len(keys) + 1, "int64")
+    for row in bins.collect():
+        sizes[row["bin"]], counts[row["bin"]] = row["size"], row["rows"]
+    return np.cumsum(sizes)[:-1], np.cumsum(counts)[:-1]
+
+
 def find_splitters(rows: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
     """Splitters of ``rows`` (hash, id, size) into ``parts`` ranges of equal bytes.
 
@@ -76,23 +94,7 @@ def find_splitters(rows: DataFrame, parts: int, tolerance: float) -> list[Splitt
         keys = sorted({k for s in open_ for k in s.probes(count)})
         if not keys:
             break
-
-        def histogram(batches: Iterator[pd.DataFrame], keys: list[int] = keys) -> Iterator[pd.DataFrame]:
-            sizes, counts = np.zeros(len(keys) + 1, "int64"), np.zeros(len(keys) + 1, "int64")
-            for batch in batches:
-                bins = keys_below(_unsigned(batch["hash"]), _unsigned(batch["id"]), keys)
-                np.add.at(sizes, bins, batch["size"].to_numpy("int64"))
-                counts += np.bincount(bins, minlength=len(counts))
-            full = np.flatnonzero(counts)
-            yield pd.DataFrame({"bin": full, "size": sizes[full], "rows": counts[full]})
-
-        bins = rows.mapInPandas(histogram, "bin long, size long, rows long").groupBy("bin").agg(
-            F.sum("size").alias("size"), F.sum("rows").alias("rows")
-        )
-        sizes, counts = np.zeros(len(keys) + 1, "int64"), np.zeros(len(keys) + 1, "int64")
-        for row in bins.collect():
-            sizes[row["bin"]], counts[row["bin"]] = row["size"], row["rows"]
-        below, rows_below = np.cumsum(sizes)[:-1], np.cumsum(counts)[:-1]
+        below, rows_below = count_below(rows, keys)
         for s in open_:
             _narrow(s, keys, below, rows_below, slack)
     return splitters
@@ -112,14 +114,35 @@ def _narrow(s: Splitter, keys: list[int], below: np.ndarray, rows_below: np.ndar
         s.done = True
 
 
+def keep_groups_whole(rows: DataFrame, splitters: list[Splitter], per_shard: int, slack: float) -> None:
+    """Move each border of a shard that cuts a group of equal texts to the nearer edge of that group.
+
+    A border stays where the move would put it off by more than ``slack`` bytes. Splitters within a shard that a border passes go along with it.
+    """
+    cut = [i for i in range(per_shard - 1, len(splitters), per_shard) if splitters[i].low % ID_SPAN]
+    groups = {i: splitters[i].low // ID_SPAN for i in cut}
+    edges = sorted({(group + side) * ID_SPAN for group in groups.values() for side in (0, 1) if group + side < ID_SPAN})
+    if not edges:
+        return
+    below = dict(zip(edges, zip(*count_below(rows, edges), strict=True), strict=True))
+    for i, group in groups.items():
+        target = splitters[i].target
+        edge = min((e for e in (group * ID_SPAN, (group + 1) * ID_SPAN) if e in below), key=lambda e: abs(below[e][0] - target))
+        if abs(below[edge][0] - target) > slack:
+            continue
+        passed = [j for j, s in enumerate(splitters) if (j < i and s.low > edge) or (j > i and s.low < edge)]
+        for j in (i, *passed):
+            splitters[j].low, (splitters[j].bytes_below, splitters[j].rows_below) = edge, map(int, below[edge])
+
+
 def shard_by_bytes(
     docs: DataFrame, folder: str, shards: int = 40, id_col: str = "doc_id", text_col: str = "text",
-    tolerance: float = 0.005, part_bytes: int = 256 << 20,
+    tolerance: float = 0.005, group_tolerance: float = 0.05, part_bytes: int = 256 << 20,
 ) -> DataFrame:
     """``docs`` with shard (0 to ``shards`` - 1) and slot (0, 1, 2, ... within the shard) appended.
 
     Shards have near equal bytes (see row_size). Equal texts lie side by side and share a shard unless
-    a splitter has to cut their group. Shards above ``part_bytes`` are sorted by several tasks. ``folder`` is a
+    that would move a border by more than ``group_tolerance`` of a shard. Shards above ``part_bytes`` are sorted by several tasks. ``folder`` is a
     new shared folder for the sizes. Null texts count as empty; repeated rows get slots of their own; columns
     of ``docs`` named shard or slot are replaced; an empty table gives no rows.
     """
@@ -131,6 +154,7 @@ def shard_by_bytes(
     total = sizes.agg(F.sum("size")).first()[0] or 0
     per_shard = max(1, -(-total // (shards * part_bytes)))
     splitters = find_splitters(sizes, shards * per_shard, tolerance)
+    keep_groups_whole(sizes, splitters, per_shard, group_tolerance * total / shards)
     borders = [s.low for s in splitters]
 
     @F.pandas_udf("int")
