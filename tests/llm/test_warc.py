@@ -24,6 +24,12 @@ def test_pages_come_back(spark, run_dir):
             assert row["payload"] == (payload if stored else None)
 
 
+def test_repeated_rows_and_rows_without_an_id(spark, run_dir):
+    rows = [(1, "u", "same", None, None), (1, "v", "same", None, None), (2, None, "same", None, None), (None, "u", "same", None, None)]
+    found = read_records(normalise(write_archives(spark.createDataFrame(rows, SCHEMA), run_dir), run_dir)).collect()
+    assert sorted((r["page_id"], r["record_type"], r["url"]) for r in found) == [(1, "response", "u"), (1, "response", "v"), (2, "revisit", "about:blank")]
+
+
 def test_each_member_is_one_record():
     # Two made-up records in one gzip stream.
     records = [b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body) for body in (b"one\r\n\r\n", b"")]

@@ -61,19 +61,23 @@ def write_archives(
     """Write a record for every page into archives under ``folder``, each one gzip stream; return their list.
 
     Of pages with equal payloads of at least ``min_payload`` bytes, the one with the smallest id is stored and
-    the others refer to it. A null page counts as empty. Repeated rows of a stored page are stored repeatedly.
-    An empty table gives no archives.
+    the others refer to it. A null page counts as empty. Repeated rows of a stored page are stored repeatedly. Pages without an id
+    are left out. An empty table gives no archives.
+
+    References are found among digests. Payloads are exchanged by digest and id, so one that many pages have is spread too.
     """
+    spark = pages.sparkSession
     payload = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
+    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")).where("page_id IS NOT NULL")
     rows = rows.withColumns({"size": F.octet_length("payload").cast("long"), "sha1": F.sha1("payload")})
-    first = rows.groupBy("sha1").agg(F.min("page_id").alias("first_id"))
-    joined = rows.join(first, "sha1")
-    revisit = (F.col("page_id") != F.col("first_id")) & (F.col("size") >= min_payload)
-    described = joined.select(
-        "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"), "size", "sha1",
-        F.when(revisit, F.col("first_id").cast("string")).alias("refers_to"),
-    )
+    digests = rows.drop("payload")
+    digests.write.parquet(f"{folder}/digests")
+    digests = spark.read.schema(digests.schema).parquet(f"{folder}/digests")
+    first = digests.where(F.col("size") >= min_payload).groupBy("sha1").agg(F.min("page_id").alias("page_id"))
+    stored = rows.where(F.col("size") >= min_payload).join(first, ["sha1", "page_id"], "left_semi").unionByName(rows.where(F.col("size") < min_payload))
+    revisits = digests.join(first.withColumnRenamed("page_id", "first_id"), "sha1").where(f"page_id != first_id AND size >= {min_payload}")
+    described = stored.withColumn("refers_to", F.lit(None).cast("string")).unionByName(
+        revisits.withColumn("refers_to", F.col("first_id").cast("string")).drop("first_id"), allowMissingColumns=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = next((b for b in batches if len(b)), None)
