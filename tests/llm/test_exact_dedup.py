@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tidepool.llm.exact_dedup import directory, exact_duplicates
+from tidepool.llm.exact_dedup import directory, directory_bits, exact_duplicates
 
 SCHEMA = "doc_id long, text string, kept string, address int"
 
@@ -35,9 +35,11 @@ def test_matches_brute_force(spark, run_dir):
 
 def test_overfull_buckets_split(spark):
     entries = spark.range(4000).select(F.xxhash64("id").alias("address"))
-    found = directory(entries, 300)
-    sizes = entries.withColumn("cell", F.shiftrightunsigned("address", 48)).join(found, "cell").groupBy("bucket", "depth").count().collect()
+    bits = directory_bits(4000, 300)
+    found = directory(entries, 300, bits)
+    sizes = entries.withColumn("cell", F.shiftrightunsigned("address", 64 - bits)).join(found, "cell").groupBy("bucket", "depth").count().collect()
     assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) <= 300 and min(r["depth"] for r in sizes) >= 4
+    assert directory_bits(0, 300) == 2 and directory_bits(10**12, 100_000) > 20
 
 
 def test_empty_table(spark, run_dir):

@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Address bits that the directory can use: at most 65,536 cells, about 6 MB.
-DIRECTORY_BITS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -28,21 +26,26 @@ def _texts(docs: DataFrame, id_col: str, text_col: str, address_bits: int) -> Da
     return rows.withColumn("address", F.shiftleft(address, 64 - address_bits) if address_bits < 64 else address)
 
 
-def _cell(address: Column) -> Column:
-    return F.shiftrightunsigned(address, 64 - DIRECTORY_BITS)
+def _cell(address: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(address, 64 - bits)
 
 
-def directory(entries: DataFrame, bucket_entries: int) -> DataFrame:
+def directory_bits(entries: int, bucket_entries: int) -> int:
+    """Address bits of the directory: it doubles with the index and has 4 to 8 cells for each full bucket."""
+    return min(62, max(2, (entries // bucket_entries).bit_length() + 2))
+
+
+def directory(entries: DataFrame, bucket_entries: int, bits: int) -> DataFrame:
     """cell, depth, bucket: each cell of leading address bits with the bucket that holds it.
 
     A bucket is the shortest prefix of the cell with at most ``bucket_entries`` entries; a cell
     that is overfull at the last bit stays one bucket, however large.
     """
-    cells = entries.groupBy(_cell(F.col("address")).alias("cell")).agg(F.count("*").alias("n"))
-    splits = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth"))
-    splits = splits.withColumn("prefix", F.expr(f"shiftright(cell, {DIRECTORY_BITS} - depth)"))
+    cells = entries.groupBy(_cell(F.col("address"), bits).alias("cell")).agg(F.count("*").alias("n"))
+    splits = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    splits = splits.withColumn("prefix", F.expr(f"shiftright(cell, {bits} - depth)"))
     fitting = splits.groupBy("depth", "prefix").agg(F.sum("n").alias("n")).where(
-        (F.col("n") <= bucket_entries) | (F.col("depth") == DIRECTORY_BITS)
+        (F.col("n") <= bucket_entries) | (F.col("depth") == bits)
     )
     found = splits.drop("n").join(fitting.drop("n"), ["depth", "prefix"])
     best = found.groupBy("cell").agg(F.min(F.struct("depth", "prefix")).alias("at"))
@@ -68,9 +71,10 @@ def build_index(
     )
     entries.write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
-    directory(entries, bucket_entries).write.parquet(f"{folder}/directory")
+    bits = directory_bits(entries.count(), bucket_entries)
+    directory(entries, bucket_entries, bits).write.parquet(f"{folder}/directory")
     buckets = spark.read.parquet(f"{folder}/directory").select("cell", "bucket")
-    placed = entries.withColumn("cell", _cell(F.col("address"))).join(F.broadcast(buckets), "cell").repartition("bucket")
+    placed = entries.withColumn("cell", _cell(F.col("address"), bits)).join(buckets, "cell").repartition("bucket")
     chains = placed.groupBy("bucket", "address").agg(
         F.collect_list(F.struct("text_sha256", "keep_id", "group_size")).alias("chain")
     )
