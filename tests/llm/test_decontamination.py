@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+from tidepool.llm import decontamination
 from tidepool.llm.decontamination import ItemIndex, find_passages, plain
 
 ITEMS = [
@@ -42,6 +44,22 @@ def test_matches_full_alignment():
                 assert edits == least and abs(start - len(filler[0]) - 1) <= 16 and abs(end - start - len(passage)) <= 16
 
 
+def test_shared_runs_are_counted_in_parts(monkeypatch):
+    # A run of one letter shares each of its q-grams with each of the item's: 24 million pairs.
+    fox = ITEMS[0][1]
+    index = ItemIndex([1, 2], ["a" * 610, fox], 0.08)
+    text = "a" * 40_000 + fox
+    tracemalloc.start()
+    found = index.find(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {i for i, *_ in found} == {1, 2} and peak < 80_000_000
+    short = "b " + "a" * 2000 + fox
+    whole = index.find(short)
+    monkeypatch.setattr(decontamination, "COUNTED", 1000)
+    assert index.find(short) == whole
+
+
 def test_odd_rows(spark):
     fox = ITEMS[0][1]
     docs = [

@@ -24,6 +24,8 @@ GAP = 0x20
 #: Characters from here on, mostly ideographs, have no case and are kept as they are.
 CASELESS = 0x3000
 FILTER_BITS = 22
+#: Shared q-grams that are counted at a time. Runs of one letter share very many.
+COUNTED = 500_000
 MATCHES = "doc_id long, item_id long, start long, end long, edits int"
 
 
@@ -94,6 +96,21 @@ class ItemIndex:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.grams >> np.uint64(64 - FILTER_BITS)] = True
 
+    def bands(self, at: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's bands of diagonals that share q-grams with a text, and how many, given the text's known q-grams and where they lie."""
+        uses = self.bounds[place + 1] - self.bounds[place]
+        total = np.cumsum(uses)
+        cuts = np.unique(np.searchsorted(total, np.arange(COUNTED, total[-1], COUNTED))) if len(total) else []
+        keys, counts = np.zeros(0, "int64"), np.zeros(0, "int64")
+        for a, p, n in zip(np.split(at, cuts), np.split(place, cuts), np.split(uses, cuts), strict=True):
+            entry = np.repeat(self.bounds[p] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item, diagonal = self.item[entry], np.repeat(a, n) - self.place[entry]
+            band = (diagonal + (1 << 32)) // (self.edits[item] + 1)
+            new, found = np.unique(np.concatenate([item << 34 | band, item << 34 | band - 1]), return_counts=True)  # two spans wide, overlapping by one
+            keys, index = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(index, np.concatenate([counts, found]), len(keys)).astype("int64")
+        return keys, counts
+
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item id, start, end, edits) of each passage of ``text`` that is an item within its edit budget."""
         codes, origin = plain(text)
@@ -104,13 +121,7 @@ class ItemIndex:
         place = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[place] == grams[at]
         at, place = at[same], place[same]
-        uses = self.bounds[place + 1] - self.bounds[place]
-        entry = np.repeat(self.bounds[place] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
-        item, diagonal = self.item[entry], np.repeat(at, uses) - self.place[entry]
-        span = self.edits[item] + 1
-        band = (diagonal + (1 << 32)) // span
-        keys = np.concatenate([item << 34 | band, item << 34 | band - 1])  # bands are two spans wide and overlap by one
-        keys, counts = np.unique(keys, return_counts=True)
+        keys, counts = self.bands(at, place)
         keys = keys[counts >= self.shared[keys >> 34]]
         found, last, reach = [], -1, 0  # reach: the end of the last passage, in compared characters
         for i, b in zip((keys >> 34).tolist(), (keys & (1 << 34) - 1).tolist(), strict=True):
@@ -139,7 +150,7 @@ class ItemIndex:
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08, block_chars: int = 20_000_000,
+    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08, block_chars: int = 5_000_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """doc_id, item_id, start, end, edits of every passage of ``docs`` that repeats an item of ``benchmark`` (item_id, text).
