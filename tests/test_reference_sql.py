@@ -66,6 +66,7 @@ CASES = [
     (streams.running_traded_quantity, orders_sql.RUNNING_TRADED_QUANTITY_SQL),
     (feed.trending_words_by_hour, feed_sql.TRENDING_WORDS_BY_HOUR_SQL),
     (feed.rising_words, feed_sql.RISING_WORDS_SQL),
+    (feed.trend_context, feed_sql.TREND_CONTEXT_SQL),
     (orders.symbol_price_bars, orders_sql.SYMBOL_PRICE_BARS_SQL),
     (orders.resubmitted_orders, orders_sql.RESUBMITTED_ORDERS_SQL),
     (feed.feed_outages, feed_sql.FEED_OUTAGES_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import TRACK_KEYWORDS, text_preview as preview_of, words_of
 from tidepool.operators import records as rec
-from tidepool.operators import archive, influence, outages, sketches, threads, words
+from tidepool.operators import archive, companions, influence, outages, sketches, threads, words
 from tidepool.plans.trending import run_trending
 from tidepool.session import run_folder
 from tidepool.sinks.keyed import KeyedTable
@@ -211,6 +211,15 @@ def rising_words(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     return words.rising_counts(counts, n)
 
 
+def trend_context(spark: SparkSession, root: str) -> DataFrame:
+    """For each of the top 15 words, the ten words that accompany it in keyword-matched posts far more often than chance."""
+    folder = run_folder(spark, "trend-context")
+    run = run_trending(judged(spark, root), folder)
+    matched = words.keep_matching(run.table(spark, "records").where(F.col("status") == rec.VALID))
+    total = run.table(spark, "summary").first()["matched"]
+    return companions.companions(matched, run.table(spark, "top"), total, f"{folder}/companions")
+
+
 # Post creation time as written in the feed, e.g. "Mon Oct 05 00:07:04 +0000 2026" (weekday dropped).
 _CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 

@@ -212,3 +212,27 @@ WITH pairs AS (
 )
 SELECT outage_start, outage_end, (epoch_us(outage_end) - epoch_us(outage_start)) // 1000 AS duration_ms, reconnected
 FROM pairs WHERE epoch_us(outage_end) - epoch_us(outage_start) > 90000000"""
+
+TREND_CONTEXT_SQL = """
+WITH """ + JUDGED_LINES.strip() + f""",
+kept AS (SELECT w.line_id, w.word FROM words w JOIN matched m USING (line_id) WHERE len(m.keywords) > 0),
+top AS (SELECT word, CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS INTEGER) AS rank FROM kept GROUP BY word QUALIFY rank <= 15),
+once AS (SELECT DISTINCT line_id, word FROM kept),
+held AS (SELECT word, CAST(count(*) AS DOUBLE) AS n FROM once GROUP BY word),
+pairs AS (
+  SELECT t.rank, t.word, o.word AS companion, CAST(count(*) AS DOUBLE) AS k
+  FROM top t JOIN once l ON l.word = t.word JOIN once o ON o.line_id = l.line_id AND o.word <> t.word GROUP BY ALL
+),
+cells AS (
+  SELECT p.*, a.n AS a, b.n AS b, (SELECT CAST(count(*) AS DOUBLE) FROM matched WHERE len(keywords) > 0) AS n
+  FROM pairs p JOIN held a ON a.word = p.word JOIN held b ON b.word = p.companion
+),
+scored AS (
+  SELECT rank, word, companion, CAST(k AS BIGINT) AS posts,
+         round(2 * list_sum(list_transform(
+           [[k, a * b], [a - k, a * (n - b)], [b - k, (n - a) * b], [n - a - b + k, (n - a) * (n - b)]],
+           lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] * n / x[2]) ELSE 0 END)), 6) AS score
+  FROM cells WHERE k * n > a * b
+)
+SELECT rank, CAST(row_number() OVER (PARTITION BY rank ORDER BY score DESC, companion) AS INTEGER) AS place, word, companion, posts, score
+FROM scored QUALIFY place <= 10"""
