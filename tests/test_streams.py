@@ -1,6 +1,7 @@
 """Streams over several micro-batches equal the batch jobs, also after a failure and a restart."""
 
 import datetime as dt
+import glob
 import os
 import random
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from helpers import SF, as_bag, spark_bag
-from tidepool.jobs import feed, orders
-from tidepool.sources.tables import ORDER_REQUESTS, TWEET_LINES, read_table
+from tidepool.jobs import feed, orders, streams
+from tidepool.sources.tables import ORDER_REQUESTS, TWEET_LINES, read_table, read_table_stream
 from tidepool.streaming import feed as live
 from tidepool.streaming import orders as live_orders
 
@@ -51,6 +52,29 @@ def test_running_top_words_over_batches_equals_batch_job(spark, scratch):
         last_seen[r.word] = r["count"]
 
 
+def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, scratch):
+    rows = read_table(spark, SF, "order_executions")
+    rows.repartition(12).write.parquet(f"{scratch}/order_executions.parquet")
+    size = sum(os.path.getsize(f.path) for f in os.scandir(f"{scratch}/order_executions.parquet") if f.name.endswith(".parquet"))
+    for name, limit, batches in (("all", streams.BATCH_BYTES, {1}), ("third", size // 3, {3, 4})):
+        stream = read_table_stream(spark, scratch, "order_executions", max_bytes_per_trigger=limit)
+        run(live_orders.start_running_totals(stream, f"{scratch}/{name}", f"{scratch}/{name}-ck"))
+        totals = spark.read.parquet(f"{scratch}/{name}/totals")
+        assert totals.select("batch_id").distinct().count() in batches and totals.agg(F.max("fills")).first()[0] == rows.count()
+
+
+@pytest.mark.parametrize("job", [
+    streams.trade_tape,
+])
+def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, job):
+    for name in ("tweet_lines", "order_requests", "order_log", "order_executions"):
+        read_table(spark, SF, name).limit(500).repartition(4).write.parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(streams, "run_folder", lambda spark, name: f"{scratch}/run")
+    job(spark, scratch)
+    batches = glob.glob(f"{scratch}/run/checkpoint/*/commits/[0-9]*")
+    assert batches and {os.path.basename(batch) for batch in batches} == {"0"}
+
+
 def failing(monkeypatch, owner, name, call):
     """Let ``owner.name`` do its work and then fail, the ``call``-th time it is called."""
     real, calls = getattr(owner, name), []

@@ -11,6 +11,9 @@ from tidepool.sources.tables import read_table, read_table_stream
 from tidepool.streaming import feed as live
 from tidepool.streaming import orders as live_orders
 
+#: How much a micro-batch takes in: enough for its fixed costs not to count.
+BATCH_BYTES = 1 << 30
+
 _ONCE = {"availableNow": True}
 
 
@@ -23,14 +26,14 @@ def _await(query) -> None:
 def read_tweet_stream(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines streamed with their declared schema into a file table, exactly once."""
     folder = run_folder(spark, "tweet-stream")
-    stream = read_table_stream(spark, root, "tweet_lines", max_files_per_trigger=1)
+    stream = read_table_stream(spark, root, "tweet_lines", max_bytes_per_trigger=BATCH_BYTES)
     _await(live.start_landing(stream, f"{folder}/lines", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/lines")
 
 
 def _running_top(spark: SparkSession, root: str, unit: str) -> DataFrame:
     folder = run_folder(spark, f"running-{unit}")
-    lines = read_table_stream(spark, root, "tweet_lines", max_files_per_trigger=1)
+    lines = read_table_stream(spark, root, "tweet_lines", max_bytes_per_trigger=BATCH_BYTES)
     quarantine = live.start_quarantine(lines, folder, f"{folder}/checkpoint", _ONCE)
     board = live.start_running_top(lines, folder, f"{folder}/checkpoint", unit=unit)
     _await(board)
@@ -49,14 +52,14 @@ def running_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 def resume_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every word's count, kept by a checkpointed stream that a restart resumes."""
     folder = run_folder(spark, "word-counts")
-    lines = read_table_stream(spark, root, "tweet_lines", max_files_per_trigger=1)
+    lines = read_table_stream(spark, root, "tweet_lines", max_bytes_per_trigger=BATCH_BYTES)
     _await(live.start_word_counts(lines, folder, f"{folder}/checkpoint"))
     return live.word_count_table(spark, folder).read()
 
 
 def read_order_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "order-stream")
-    stream = read_table_stream(spark, root, "order_requests", max_files_per_trigger=1)
+    stream = read_table_stream(spark, root, "order_requests", max_bytes_per_trigger=BATCH_BYTES)
     _await(live.start_landing(stream, f"{folder}/requests", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/requests")
 
@@ -64,7 +67,7 @@ def read_order_stream(spark: SparkSession, root: str) -> DataFrame:
 def _order_stream(spark: SparkSession, root: str, fills: str) -> str:
     folder = run_folder(spark, "order-stream-job")
     first = next_order_id(read_table(spark, root, "order_log"))
-    stream = read_table_stream(spark, root, "order_requests", max_files_per_trigger=1)
+    stream = read_table_stream(spark, root, "order_requests", max_bytes_per_trigger=BATCH_BYTES)
     _await(live_orders.start_order_stream(stream, folder, f"{folder}/checkpoint", first, fills=fills))
     return folder
 
@@ -84,7 +87,7 @@ def order_fill_count_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def running_traded_quantity(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "running-totals")
-    stream = read_table_stream(spark, root, "order_executions", max_files_per_trigger=1)
+    stream = read_table_stream(spark, root, "order_executions", max_bytes_per_trigger=BATCH_BYTES)
     _await(live_orders.start_running_totals(stream, folder, f"{folder}/checkpoint"))
     totals = spark.read.parquet(f"{folder}/totals")
     last = totals.agg(F.max("batch_id")).collect()[0][0]
@@ -94,7 +97,7 @@ def running_traded_quantity(spark: SparkSession, root: str) -> DataFrame:
 def trader_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each trader's sessions of order requests, kept by a checkpointed stream."""
     folder = run_folder(spark, "sessions")
-    stream = read_table_stream(spark, root, "order_requests", max_files_per_trigger=1)
+    stream = read_table_stream(spark, root, "order_requests", max_bytes_per_trigger=BATCH_BYTES)
     _await(live_orders.start_sessions(stream, folder, f"{folder}/checkpoint"))
     return live_orders.latest_sessions(spark, folder)
 
@@ -102,7 +105,7 @@ def trader_sessions(spark: SparkSession, root: str) -> DataFrame:
 def trade_tape(spark: SparkSession, root: str) -> DataFrame:
     """Every stored fill with its order's symbol and price, joined as both tables are streamed."""
     folder = run_folder(spark, "trade-tape")
-    log, fills = (read_table_stream(spark, root, name, max_files_per_trigger=1) for name in ("order_log", "order_executions"))
+    log, fills = (read_table_stream(spark, root, name, max_bytes_per_trigger=BATCH_BYTES) for name in ("order_log", "order_executions"))
     _await(live_orders.start_trade_tape(log, fills, folder, f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/trades")
 

@@ -85,17 +85,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(
-    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of one table with its declared schema.
 
+    ``max_bytes_per_trigger`` bounds a micro-batch by the size of its files, at least one. Every micro-batch costs the same few seconds
+    for planning and checkpoints, so their number has to follow the amount of data, not the number of files it landed in.
+
     A table stored as a single file is streamed from its folder with a glob filter, since a
     file stream needs a folder; a folder table is streamed directly.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
     return reader.load(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.plans.exchange import run_clock, run_order_batch
-from tidepool.session import read_if_written
+from tidepool.session import keep_state_on_disk, read_if_written
 from tidepool.sinks.tables import write_batch
 
 
@@ -128,6 +128,7 @@ def start_trade_tape(
     Orders and fills wait for each other in the checkpointed state, however long it takes, and replayed copies of either count once. The file
     sink's log makes each trade appear once, also after a restart.
     """
+    keep_state_on_disk(order_log.sparkSession)
     orders = order_log.selectExpr("order_id", "symbol", "execution_price AS price").dropDuplicates(["order_id"])
     fills = executions.select("order_id", "execution_date", "quantity").dropDuplicates(["order_id", "execution_date", "quantity"])
     return (
