@@ -84,6 +84,7 @@ def start_sessions(
     session it belongs to, and makes one of two that it connects. Redeliveries count once, in whatever batch they come.
     Sessions are summed within each task before rows are exchanged by trader, so a busy one sends few.
     """
+    keep_state_on_disk(requests.sparkSession)
     requests.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     once = requests.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
     sessions = once.groupBy("user_id", F.session_window("received_at", pause).alias("session")).agg(
