@@ -3,6 +3,8 @@
 import json
 
 import numpy as np
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tidepool.operators.influence import account_links, link_scores
 from tidepool.operators.records import judge_records
@@ -34,6 +36,21 @@ def test_scores_match_the_solution(spark, scratch):
         assert all(found[a].linked_by == sum(target == a for _, target in links) for a in exact)
 
 
+def test_rounds_broadcast_no_accounts(spark, scratch, capfd):
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "source long, target long")
+    plans, write = [], DataFrameWriter.parquet
+
+    def kept(writer, path, *args, **kwargs):
+        writer._df.explain()
+        plans.append(capfd.readouterr().out)
+        return write(writer, path, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", kept)
+        link_scores(links, f"{scratch}/links")
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_links_of_posts(spark, scratch):
     # Made-up posts for the test; ids given as text, fractions or null are no links.
     def post(user, **more):

@@ -31,6 +31,7 @@ def link_scores(links: DataFrame, folder: str, damping: float = 0.85, tolerance:
     solution: what is still to come is at most the last change times damping / (1 - damping). Scores sum to 1.
 
     Each round is written under ``folder``. Links of an account with more than ``split`` of them are dealt to several tasks.
+    Accounts are joined by sorting and merging: broadcasts would bring them to the driver again in every round.
     """
     spark = links.sparkSession
     links.write.parquet(f"{folder}/links")
@@ -44,7 +45,7 @@ def link_scores(links: DataFrame, folder: str, damping: float = 0.85, tolerance:
         return spark.createDataFrame([], "user_id long, linked_by long, score double")
     parts = F.ceil(F.col("links") / split)
     sizes = scores.where("links > 0").select(F.col("user_id").alias("source"), parts.alias("parts"))
-    dealt = links.join(sizes, "source").select("source", F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"), "target")
+    dealt = links.join(sizes.hint("merge"), "source").select("source", F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"), "target")
     dealt.write.parquet(f"{folder}/dealt")
     dealt = spark.read.schema("source long, part long, target long").parquet(f"{folder}/dealt")
 
@@ -60,9 +61,9 @@ def link_scores(links: DataFrame, folder: str, damping: float = 0.85, tolerance:
         shares = scores.where("links > 0").select(
             F.col("user_id").alias("source"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), (F.col("score") / F.col("links")).alias("share")
         )
-        passed = dealt.join(shares, ["source", "part"]).groupBy(F.col("target").alias("user_id")).agg(F.sum("share").alias("passed"))
+        passed = dealt.join(shares.hint("merge"), ["source", "part"]).groupBy(F.col("target").alias("user_id")).agg(F.sum("share").alias("passed"))
         score = F.lit((1 - damping + damping * idle) / count) + damping * F.coalesce("passed", F.lit(0.0))
-        following = scores.join(passed, "user_id", "left").select("user_id", "links", "linked_by", score.alias("score"), F.abs(score - F.col("score")).alias("change"))
+        following = scores.join(passed.hint("merge"), "user_id", "left").select("user_id", "links", "linked_by", score.alias("score"), F.abs(score - F.col("score")).alias("change"))
         following.write.parquet(f"{folder}/{step}")
         scores = spark.read.schema(schema).parquet(f"{folder}/{step}")
         step += 1
