@@ -70,6 +70,7 @@ def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, scratc
     streams.running_top_words,
     streams.running_top_hashtags,
     streams.order_stream_processing,
+    streams.order_fill_count_stream,
 ])
 def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, job):
     for name in ("tweet_lines", "order_requests", "order_log", "order_executions"):
