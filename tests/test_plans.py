@@ -1,10 +1,12 @@
 """Plans stay on the JVM and number order rows over many ranges."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import SF
 from tidepool.jobs import feed, orders
 from tidepool.operators.sequence import number_rows
+from tidepool.plans import exchange
 
 
 def physical(df):
@@ -27,3 +29,15 @@ def test_scans_read_only_needed_columns(spark):
 def test_order_numbering_runs_over_many_ranges(spark):
     numbered = number_rows(spark.range(20_000).repartition(7), [F.desc("id")], "n", num_buckets=2000)
     assert numbered.where("n != 20000 - id").count() == 0 and numbered.count() == 20_000
+
+
+@pytest.mark.parametrize("job", [
+    orders.fan_out,
+])
+def test_many_fills_are_written_by_many_tasks(spark, scratch, monkeypatch, job):
+    monkeypatch.setattr(orders, "run_folder", lambda spark, name: f"{scratch}/run")
+    monkeypatch.setattr(exchange, "FILLS_PER_TASK", 2000)
+    job(spark, SF)
+    fills = spark.read.parquet(f"{scratch}/run/executions")
+    files = fills.groupBy(F.input_file_name()).agg(F.count("*").alias("rows"), F.countDistinct("writer").alias("writers")).collect()
+    assert len(files) > 5 and max(f.rows for f in files) < 2500 and {f.writers for f in files} == {1}

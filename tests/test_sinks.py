@@ -19,3 +19,10 @@ def test_pooled_write_sends_each_row_to_one_writer(spark, scratch):
     back = spark.read.parquet(f"{scratch}/p")
     assert back.count() == 1000 and back.select("id").distinct().count() == 1000
     assert {r.writer for r in back.select("writer").distinct().collect()} == set(range(5))
+
+
+def test_a_pooled_writer_works_in_as_many_tasks_as_it_is_given(spark, scratch):
+    write_pooled(spark.range(3000), f"{scratch}/p", [F.col("id")], writers=5, tasks=4)
+    files = spark.read.parquet(f"{scratch}/p").groupBy(F.input_file_name().alias("file")).agg(F.count("*").alias("rows"), F.collect_set("writer").alias("writers")).collect()
+    assert len(files) == 20 and sum(f.rows for f in files) == 3000 and max(f.rows for f in files) < 300
+    assert sorted(w for f in files for w in f.writers) == sorted([*range(5)] * 4)

@@ -17,6 +17,7 @@ the rerun assigns the same ids. Stage counts are gathered with ``observe`` as a
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from tidepool.operators import orders as ops
 from tidepool.sinks.tables import write_batch, write_pooled
 
+#: How many fills a task of a pooled writer stores at most, on average.
+FILLS_PER_TASK = 2_000_000
+
 STAGE_COLUMNS = ("requests", *ops.REJECT_REASONS, "numbered", "fills")
 
 
@@ -104,7 +108,8 @@ def run_order_batch(
         )
     elif fills == "pooled":
         keyed = ops.assign_execution_ids(flat, id_origin, execution_base)
-        write_pooled(keyed, f"{out_dir}/executions/batch_id={batch_id}", [F.col("order_id"), F.col("fill_no")], writers)
+        tasks = max(1, math.ceil((logged.get.get("numbered", 0) or 0) * ops.FILLS_PER_ORDER / (writers * FILLS_PER_TASK)))
+        write_pooled(keyed, f"{out_dir}/executions/batch_id={batch_id}", [F.col("order_id"), F.col("fill_no")], writers, tasks)
         order_rows.unpersist()
     else:
         flat = flat.persist(StorageLevel.MEMORY_AND_DISK)

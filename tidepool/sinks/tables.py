@@ -2,8 +2,8 @@
 
 * ``write_batch`` stores one batch as the folder ``batch_id=<n>`` of a table; writing the same
   batch again replaces that folder, so a replay after a failure adds no copies.
-* ``write_pooled`` spreads rows over ``writers`` output streams (folders ``writer=<w>``), each row
-  going to exactly one, chosen by a hash of its key; so at most ``writers`` tasks write at once.
+* ``write_pooled`` spreads rows over ``writers`` output streams, each row going to exactly one, chosen by a
+  hash of its key. A writer works in as many tasks as its rows need, and a task writes for one writer only.
 """
 
 from __future__ import annotations
@@ -24,13 +24,10 @@ def write_split(df: DataFrame, table: str, by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(table)
 
 
-def writer_of(keys: list[Column], writers: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(writers)).cast("int")
-
-
-def write_pooled(df: DataFrame, table: str, keys: list[Column], writers: int = 5) -> None:
-    """Store ``df`` through at most ``writers`` tasks; column writer says which one got a row."""
-    df.withColumn("writer", writer_of(keys, writers)).repartition(writers, "writer").write.mode("overwrite").parquet(table)
+def write_pooled(df: DataFrame, table: str, keys: list[Column], writers: int = 5, tasks: int = 1) -> None:
+    """Store ``df`` through ``writers`` writers of ``tasks`` tasks each; column writer says which one got a row."""
+    task = F.pmod(F.xxhash64(*keys), F.lit(writers * tasks)).cast("int")
+    df.withColumn("writer", task % writers).repartitionById(writers * tasks, task).write.mode("overwrite").parquet(table)
 
 
 def drain(df: DataFrame) -> None:
