@@ -34,6 +34,7 @@ def test_order_numbering_runs_over_many_ranges(spark):
 @pytest.mark.parametrize("job", [
     orders.fan_out,
     orders.write_balanced,
+    orders.order_processing_pooled,
 ])
 def test_many_fills_are_written_by_many_tasks(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(orders, "run_folder", lambda spark, name: f"{scratch}/run")
