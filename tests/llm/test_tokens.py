@@ -13,6 +13,7 @@ TEXTS = [
     None, "", " ", "\n", "a b", "a  b", "a \n b", " lead and trail ", "It's  we'll\t\tgo", "x\n\n\ny", "  a  b", "a\x1c b\x1fc", "漢字 かな",
     "é á ́b", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "<|startoftext|> x", "1234 5.6e7 --- !!", "word " * 3000, "y" * 5000,
     "\U0001f600 \U0001f468‍\U0001f469 ok", "ΑΣ Σ", "İstanbul ǅ", "tab\tsep \r\n end\r\n", "\x00 \x7f", "a\u0085 b", "\"So,\" (x). it's! l'é, a\u2019. U.S. 5% $5 ?! end...", "a᠎ b ​ c",
+    "İ! İ, ש\u05c1. \ufb2a.", "Éa éA ÿß. ×÷ ªº! h\u0331 H\u0331, naïve, NAÏVE",
 ]
 SCHEMA = "doc_id long, text string, n_tokens string"
 
@@ -57,6 +58,13 @@ def test_files_give_back_the_ids(spark, rows, run_dir):
         start += len(ids)
 
 
+def test_words_seen_are_kept_for_the_next_task():
+    encode = id_encoder(path("word_bpe_49k.json"), 2)
+    encode("Müller, Müller. müller")
+    assert id_encoder(path("word_bpe_49k.json"), 2) is encode
+    assert id_encoder(path("word_bpe_49k.json"), None)("Müller.") == encode("Müller.")[:-4]
+
+
 def test_dictionary_learns_from_all_of_a_text(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(zstandard, "train_dictionary", lambda size, samples: seen.extend(samples) or zstandard.ZstdCompressionDict(b"x"))
