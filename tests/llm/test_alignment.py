@@ -112,6 +112,16 @@ def test_long_texts_are_aligned_in_pieces(monkeypatch):
         assert (x == y).all() if hasattr(x, "all") else x == y
 
 
+def test_groups_of_known_words_are_not_searched_again(monkeypatch):
+    encoder = alignment.Encoder(path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))
+    searched = []
+    monkeypatch.setattr(alignment, "aligned", lambda a, b: searched.append(len(a)) or aligned(a, b))
+    texts = ["uneasy unease", None, "unease uneasy " * 20 + "uneasy", "uneasy unease"]
+    found = list(encoder.all_links(texts))
+    assert len(searched) == 1 and found[0][:5] == found[3][:5] and found[1][:5] == (0, 0, 0, 0, "")
+    assert encoder.links(texts[0])[:5] == found[0][:5] and len(searched) == 1
+
+
 def test_rows_without_id_or_any_rows(spark, run_dir):
     frame = spark.createDataFrame([(None, "a b", None)], SCHEMA)
     assert linked_tokens(frame, path("byte_bpe_50k.json"), path("piece_bpe_32k.model"), run_dir).collect() == []
